@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tradeweave.functions import zero_to_null
 from tradeweave.operators import dimensions as dims
-from tradeweave.operators import flows, harmonize, series, summaries
+from tradeweave.operators import flows, harmonize, indicators, quality, series, summaries
 from tradeweave.schemas import CELL_KEY, FACT_COLUMNS
 from tradeweave.sources import TradeTables, load_tables
 
@@ -283,3 +283,163 @@ def slice_coverage(spark: SparkSession, root: str, year: int = 2015) -> DataFram
         .withColumn("n_partners", F.size("partners").cast("bigint"))
     )
 
+
+
+# ---------------------------------------------------------------- indicators
+
+
+def trade_balance(spark: SparkSession, root: str) -> DataFrame:
+    """Each reporter's net exports minus net imports per year."""
+    return indicators.trade_balance(yr(spark, root))
+
+
+def top_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Each reporter's five largest export partners per year."""
+    return indicators.top_partners(yrp(spark, root))
+
+
+def top_products(spark: SparkSession, root: str) -> DataFrame:
+    """Each reporter's ten largest export headings per year, with shares."""
+    return indicators.top_products(yrc(spark, root))
+
+
+def yoy_growth(spark: SparkSession, root: str) -> DataFrame:
+    """Growth of net exports and imports against the preceding year."""
+    return indicators.yoy_growth(yr(spark, root))
+
+
+def series_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Years missing inside each reporter's consolidated series, per flow."""
+    return indicators.series_gaps(consolidate_max(spark, root))
+
+
+def product_export_share(spark: SparkSession, root: str) -> DataFrame:
+    """Heading shares of the reporter's and the community's exports."""
+    t = load_tables(spark, root)
+    return indicators.product_export_share(stand_in_rollups(t)["yrc"], heading_community(t))
+
+
+def partner_concentration_hhi(spark: SparkSession, root: str) -> DataFrame:
+    """Herfindahl-Hirschman index of export partners per reporter and year."""
+    return indicators.partner_concentration_hhi(yrp(spark, root))
+
+
+def product_diversity(spark: SparkSession, root: str) -> DataFrame:
+    """Number of headings exported and imported per reporter and year."""
+    return indicators.product_diversity(yrc(spark, root))
+
+
+def rca(spark: SparkSession, root: str) -> DataFrame:
+    """Revealed comparative advantage per reporter, heading and year."""
+    return indicators.rca(yrc(spark, root))
+
+
+def community_world_totals(spark: SparkSession, root: str) -> DataFrame:
+    """World totals per year and community with the community's colour."""
+    t = load_tables(spark, root)
+    by_community = summaries.summarize_by(
+        stand_in_rollups(t)["yrc"], heading_community(t), "community_code"
+    )
+    return indicators.community_world_totals(by_community, community_colours(t))
+
+
+def continent_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals per year and reporter continent."""
+    t = load_tables(spark, root)
+    return indicators.continent_totals(stand_in_rollups(t)["yr"], t.countries)
+
+
+def dimension_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Traded headings missing from a dimension, with the value affected."""
+    t = load_tables(spark, root)
+    return indicators.dimension_coverage(
+        stand_in_rollups(t)["yrc"], t.product_codes, t.hs_product_names
+    )
+
+
+# ---------------------------------------------------------------- quality
+
+
+def lookup_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Checks of the lookup tables, each with its violations and whether it is fatal."""
+    t = load_tables(spark, root)
+    communities = dims.heading_communities(t.product_codes, t.hs_product_names)
+    distinct_communities = communities.select("community_code").distinct()
+    return quality.lookup_checks(
+        t.product_correlation, t.product_codes, t.hs_product_names, t.palette, distinct_communities
+    )
+
+
+def raw_records(t: TradeTables) -> DataFrame:
+    return quality.stack_raw({s: t.raw(s) for s in series.SOURCES})
+
+
+def raw_quality_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts and dirty-row counts per source and year."""
+    t = load_tables(spark, root)
+    frames = [quality.quality_profile(t.raw(s), s) for s in series.SOURCES]
+    out = frames[0]
+    for df in frames[1:]:
+        out = out.unionByName(df)
+    return out
+
+
+def duplicate_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Raw cells reported more than once, with the spread of their values."""
+    return quality.duplicate_cells(raw_records(load_tables(spark, root)))
+
+
+def dedup_raw_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw records without exact repeats; revisions of a cell are kept."""
+    return raw_records(load_tables(spark, root)).distinct()
+
+
+def level_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Reporter-filed 4-digit totals against sums of their 6-digit records."""
+    return quality.level_reconciliation(load_tables(spark, root).hs92)
+
+
+def world_partner_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """World-partner figures against sums over individual partners."""
+    return quality.world_partner_reconciliation(load_tables(spark, root).hs92)
+
+
+def crosswalk_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Correlation codes linked to several targets, with the target chosen."""
+    return quality.crosswalk_conflicts(load_tables(spark, root).product_correlation)
+
+
+def crosswalk_route_diff(spark: SparkSession, root: str) -> DataFrame:
+    """SITC Rev.1 codes whose two-hop HS code differs from the direct link."""
+    return quality.crosswalk_route_diff(load_tables(spark, root).product_correlation)
+
+
+def unmapped_codes(spark: SparkSession, root: str) -> DataFrame:
+    """SITC codes whose records go to the unmapped HS code."""
+    return quality.unmapped_codes(mapped_sources(load_tables(spark, root), ["sitc1", "sitc2"]))
+
+
+def source_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """Cells per source and consolidated cells per flow, year and reporter."""
+    return quality.source_coverage(mapped_sources(load_tables(spark, root)), series.SOURCES)
+
+
+def source_winner_share(spark: SparkSession, root: str) -> DataFrame:
+    """How often each source supplies the consolidated maximum, per year."""
+    return quality.source_winner_share(mapped_sources(load_tables(spark, root)), series.SOURCES)
+
+
+def value_conservation_check(spark: SparkSession, root: str) -> DataFrame:
+    """Detail, level-6 and level-4 totals per source, year and flow must agree."""
+    t = load_tables(spark, root)
+    corr = t.product_correlation
+    detail = detail_slice(spark, root)
+    level6 = series.stack_sources(
+        {
+            "hs92": harmonize.source_detail(t.hs92, "hs92"),
+            "sitc1": harmonize.convert_codes(t.sitc1, "sitc1", corr),
+            "sitc2": harmonize.convert_codes(t.sitc2, "sitc2", corr),
+        }
+    )
+    level4 = heading_rollup(spark, root)
+    return quality.value_conservation(detail, level6, level4)
