@@ -642,3 +642,40 @@ SELECT d.source, d.year, d.trade_flow, d.detail_total, l6.level6_total, l4.level
            <= 1e-9 * greatest(abs(d.detail_total), abs(l4.level4_total), 1) AS conserved
 FROM d LEFT JOIN l6 ON l6.source = d.source AND l6.year = d.year AND l6.trade_flow = d.trade_flow
 LEFT JOIN l4 ON l4.source = d.source AND l4.year = d.year AND l4.trade_flow = d.trade_flow"""
+
+HISTORIC_SERIES_SQL = f"""
+SELECT * FROM ({SUBHEADING_SERIES_SQL}) l6
+UNION ALL
+SELECT * FROM ({CONSOLIDATE_MAX_SQL}) l4"""
+
+SITC1_HARMONISATION_SQL = f"""
+SELECT * FROM ({CONVERT_SITC1_SQL}) l6
+UNION ALL
+SELECT aggregate_level, trade_flow, year, reporter_iso, partner_iso, commodity_code,
+       trade_value_usd
+FROM ({_headings('sitc1')}) l4"""
+
+CONSOLIDATED_FROM_HEADINGS_SQL = CONSOLIDATE_MAX_SQL
+
+PUBLISHED_TABLES_SQL = CONSOLIDATED_YRPC_SQL
+
+RAW_LANDING_ROUNDTRIP_SQL = _raw_union()
+
+RAW_INGEST_QUARANTINE_SQL = f"""
+SELECT *, CASE
+    WHEN trade_flow IS NULL OR trade_flow NOT IN ('export', 'import', 're-export', 're-import')
+        THEN 'bad_flow'
+    WHEN commodity_code IS NULL THEN 'null_code'
+    WHEN NOT ((commodity_code = 'TOTAL' AND aggregate_level = 0)
+              OR (regexp_full_match(commodity_code, '[0-9]+')
+                  AND length(commodity_code) = aggregate_level)) THEN 'bad_code'
+    WHEN partner_iso IS NULL THEN 'null_partner'
+    WHEN partner_iso <> lower(partner_iso) THEN 'upper_partner'
+    WHEN isnan(trade_value_usd) OR trade_value_usd < 0 THEN 'bad_value'
+    END AS reason
+FROM ({_raw_union()}) r"""
+
+STREAM_HEADING_SUMS_SQL = f"""
+SELECT aggregate_level, trade_flow, year, reporter_iso, partner_iso, commodity_code,
+       trade_value_usd
+FROM ({_headings('hs92')}) h"""

@@ -14,9 +14,14 @@ from pyspark.sql import functions as F
 
 from tradeweave.functions import zero_to_null
 from tradeweave.operators import dimensions as dims
-from tradeweave.operators import flows, harmonize, indicators, quality, series, summaries
+from tradeweave.operators import flows, harmonize, indicators, quality, series, sketches, summaries
+from tradeweave import schemas
+from tradeweave.operators import network
+from tradeweave.plans import jobs
+from tradeweave.streaming import incremental
 from tradeweave.schemas import CELL_KEY, FACT_COLUMNS
-from tradeweave.sources import TradeTables, load_tables
+from tradeweave.session import run_dir
+from tradeweave.sources import RAW_TABLES, TradeTables, load_tables, read_partitioned, table_path
 
 # ---------------------------------------------------------------- building blocks
 
@@ -443,3 +448,136 @@ def value_conservation_check(spark: SparkSession, root: str) -> DataFrame:
     )
     level4 = heading_rollup(spark, root)
     return quality.value_conservation(detail, level6, level4)
+
+
+# ---------------------------------------------------------------- jobs, written and read back
+
+
+def historic_series(spark: SparkSession, root: str) -> DataFrame:
+    """Run the series job into a fresh folder; the series read back (levels 6 and 4)."""
+    out = run_dir(spark, "historic-series")
+    return jobs.historic_series_job(spark, root, out)
+
+
+def sitc1_harmonisation(spark: SparkSession, root: str) -> DataFrame:
+    """Run the SITC Rev.1 harmonisation for 1962-2020; both written levels read back."""
+    out = run_dir(spark, "sitc1-harmonisation")
+    jobs.sitc_to_hs92_job(spark, root, out, "sitc1", list(range(1962, 2021)))
+    level6 = jobs.read_series(spark, out, 6)
+    level4 = read_partitioned(spark, f"{out}/headings/sitc1", schemas.TRADE)
+    return level6.unionByName(level4)
+
+
+def consolidated_from_headings(spark: SparkSession, root: str) -> DataFrame:
+    """Write the three heading tables, consolidate them from storage; level 4 read back."""
+    out = run_dir(spark, "consolidate")
+    jobs.build_headings(spark, root, out)
+    jobs.consolidate_job(spark, out)
+    return jobs.read_series(spark, out, 4)
+
+
+def published_tables(spark: SparkSession, root: str) -> DataFrame:
+    """Run both jobs end to end; ``yrpc`` read back from the published tables."""
+    out = run_dir(spark, "published")
+    jobs.historic_series_job(spark, root, out)
+    return jobs.visualization_tables_job(spark, out, root)
+
+
+def product_attributes(spark: SparkSession, root: str) -> DataFrame:
+    """Write the dimension files; one attribute row per HS 1992 heading."""
+    return jobs.attributes_job(spark, root, run_dir(spark, "attributes"))
+
+
+def raw_landing_roundtrip(spark: SparkSession, root: str) -> DataFrame:
+    """Land the raw tables in the partitioned layout and read them back typed."""
+    return jobs.land_raw(spark, root, run_dir(spark, "raw-landing"))
+
+
+def raw_ingest_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Split raw records into usable and quarantined tables; all rows with reasons."""
+    return jobs.quarantine_job(spark, root, run_dir(spark, "quarantine"))
+
+
+# ---------------------------------------------------------------- approximate summaries
+
+
+def approx_distinct_partners(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct partners per reporter, year and flow of the HS 1992 detail."""
+    raw = load_tables(spark, root).hs92
+    rows = raw.where(
+        (F.col("aggregate_level") == 6)
+        & F.col("partner_iso").isNotNull()
+        & (F.col("partner_iso") != harmonize.WORLD)
+    )
+    return sketches.approx_distinct(rows, ["year", "reporter_iso", "trade_flow"], "partner_iso")
+
+
+def approx_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of export cell values per heading."""
+    t = load_tables(spark, root)
+    cells = series.source_maximum(mapped_sources(t, ["hs92"]), ["hs92"], digits=4).where(
+        (F.col("trade_flow") == "export") & F.col("commodity_code").isNotNull()
+    )
+    return sketches.approx_quantiles(cells, "commodity_code", "trade_value_usd")
+
+
+def approx_top_headings(spark: SparkSession, root: str) -> DataFrame:
+    """Per year, the headings carrying at least one percent of detailed export value."""
+    raw = load_tables(spark, root).hs92
+    rows = raw.where(
+        (F.col("aggregate_level") == 6)
+        & (F.col("trade_flow") == "export")
+        & F.col("partner_iso").isNotNull()
+        & (F.col("partner_iso") != harmonize.WORLD)
+        & F.col("trade_value_usd").isNotNull()
+        & ~F.isnan("trade_value_usd")
+        & F.col("commodity_code").isNotNull()
+    ).select("year", F.substring("commodity_code", 1, 4).alias("commodity_code"), "trade_value_usd")
+    return sketches.heavy_hitters(rows, "year", "commodity_code", "trade_value_usd")
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_heading_sums(spark: SparkSession, root: str) -> DataFrame:
+    """HS 1992 heading sums maintained from the records read as a stream."""
+    out = run_dir(spark, "stream-heading-sums")
+    incremental.heading_sums_stream(
+        spark, table_path(root, "hs92_trade"), f"{out}/table", f"{out}/checkpoint"
+    )
+    return incremental.read_heading_sums(spark, f"{out}/table")
+
+
+def stream_yrpc(spark: SparkSession, root: str) -> DataFrame:
+    """The bilateral table maintained from HS 1992 records read as a stream."""
+    out = run_dir(spark, "stream-yrpc")
+    incremental.bilateral_stream(
+        spark, table_path(root, "hs92_trade"), f"{out}/table", f"{out}/checkpoint"
+    )
+    return incremental.read_bilateral(spark, f"{out}/table")
+
+
+def stream_dedup_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct raw rows of the three sources, passed on once from streams."""
+    out = run_dir(spark, "stream-dedup")
+    paths = {s: table_path(root, t) for s, t in RAW_TABLES.items()}
+    incremental.dedup_stream(spark, paths, f"{out}/table", f"{out}/checkpoint")
+    return incremental.read_dedup(spark, f"{out}/table")
+
+
+# ---------------------------------------------------------------- networks
+
+
+def partner_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    """Weighted PageRank of countries in each year's export network."""
+    return network.partner_pagerank(yrp(spark, root))
+
+
+def economic_complexity(spark: SparkSession, root: str) -> DataFrame:
+    """Economic complexity index of each reporter per year."""
+    return network.economic_complexity(rca(spark, root))
+
+
+def product_proximity(spark: SparkSession, root: str) -> DataFrame:
+    """Proximity of heading pairs exported with advantage by the same reporters."""
+    return network.product_proximity(rca(spark, root))
