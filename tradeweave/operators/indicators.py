@@ -286,3 +286,94 @@ def dimension_coverage(
         )
         .where(~(F.col("in_commodities") & F.col("has_shortname") & F.col("has_community")))
     )
+
+
+def level_forecast(
+    yr: DataFrame,
+    target_year: int = 2020,
+    required_years: int = 5,
+    alpha: float = 0.7,
+) -> DataFrame:
+    """Forecast each established exporter's net exports for ``target_year``.
+
+    Targets are reporters with positive exports in each of the
+    ``required_years`` years before the target; only those years' rows are
+    read. The forecast is simple exponential smoothing of that history with
+    weight ``alpha`` on the latest year: trade figures swing strongly from
+    year to year, and the smoothed level is steadier than the last value. The
+    weights are a closed form, so one aggregation per reporter computes it.
+    """
+    first = target_year - required_years
+    history = yr.where(F.col("year").between(first, target_year - 1))
+    exp = F.col("trade_value_usd_exp")
+    age = F.lit(target_year - 1) - F.col("year")
+    weight = F.when(
+        F.col("year") == first, F.pow(F.lit(1 - alpha), age)
+    ).otherwise(F.lit(alpha) * F.pow(F.lit(1 - alpha), age))
+    return (
+        history.groupBy("reporter_iso")
+        .agg(
+            F.count_if(exp > 0).alias("_positive"),
+            F.sum(weight * exp).alias("predicted_exp"),
+        )
+        .where(F.col("_positive") == required_years)
+        .select("reporter_iso", "predicted_exp")
+    )
+
+
+def anomalous_cells(
+    yrpc: DataFrame,
+    jump: float = 10.0,
+    history: int = 3,
+    min_value: float = 1000.0,
+) -> DataFrame:
+    """Bilateral cells whose exports break from their own history or their mirror.
+
+    ``history_break``: the export value differs by more than ``jump`` times
+    from the geometric mean of the cell's previous ``history`` reported
+    years. ``mirror_break``: it differs by more than ``jump`` times from the
+    partner's reported imports from the reporter. Values below ``min_value``
+    on both sides are ignored. The history window runs per cell over its
+    years (at most one row per year); the mirror figure is met by an
+    aggregation of swapped rows, not a self-join.
+    """
+    exp = F.col("trade_value_usd_exp")
+    cell = ["reporter_iso", "partner_iso", "commodity_code"]
+    past = Window.partitionBy(*cell).orderBy("year").rowsBetween(-history, -1)
+    with_history = yrpc.where(exp > 0).withColumn(
+        "history_value", F.exp(F.avg(F.log(exp)).over(past))
+    )
+    mirror = yrpc.where(F.col("trade_value_usd_imp") > 0).select(
+        "year",
+        F.col("partner_iso").alias("reporter_iso"),
+        F.col("reporter_iso").alias("partner_iso"),
+        "commodity_code",
+        F.col("trade_value_usd_imp").alias("mirror_value"),
+    )
+    joined = with_history.join(
+        mirror,
+        (with_history["year"] == mirror["year"])
+        & (with_history["reporter_iso"] == mirror["reporter_iso"])
+        & (with_history["partner_iso"] == mirror["partner_iso"])
+        & with_history["commodity_code"].eqNullSafe(mirror["commodity_code"]),
+        "left",
+    ).select(
+        with_history["year"],
+        with_history["reporter_iso"],
+        with_history["partner_iso"],
+        with_history["commodity_code"],
+        "trade_value_usd_exp",
+        "history_value",
+        "mirror_value",
+    )
+
+    def breaks(other: str) -> Column:
+        big = F.greatest(exp, F.col(other)) >= min_value
+        ratio = F.greatest(exp / F.col(other), F.col(other) / exp)
+        return F.coalesce(big & (ratio > jump), F.lit(False))
+
+    return (
+        joined.withColumn("history_break", breaks("history_value"))
+        .withColumn("mirror_break", breaks("mirror_value"))
+        .where(F.col("history_break") | F.col("mirror_break"))
+    )

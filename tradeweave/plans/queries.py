@@ -581,3 +581,17 @@ def economic_complexity(spark: SparkSession, root: str) -> DataFrame:
 def product_proximity(spark: SparkSession, root: str) -> DataFrame:
     """Proximity of heading pairs exported with advantage by the same reporters."""
     return network.product_proximity(rca(spark, root))
+
+
+# ---------------------------------------------------------------- forecasting and review
+
+
+def export_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """2020 net-export forecast of each established exporter from years up to 2019."""
+    return indicators.level_forecast(yr(spark, root))
+
+
+def anomalous_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Consolidated bilateral cells breaking from their history or mirror, for review."""
+    table = flows.bilateral_table(consolidated_flows(load_tables(spark, root)))
+    return indicators.anomalous_cells(table)

@@ -27,9 +27,20 @@ BILATERAL_CELL = schemas.BILATERAL_KEY
 
 
 def read_trade_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Records as a file stream from a folder of Parquet files, or from one file.
+
+    A file stream source watches folders; a table stored as one file is read
+    by watching its folder with a filter on its name.
+    """
     reader = spark.readStream.schema(schemas.TRADE)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.isFile(hadoop_path):
+        reader = reader.option("pathGlobFilter", hadoop_path.getName())
+        path = hadoop_path.getParent().toString()
     return reader.parquet(path).select(*schemas.FACT_COLUMNS)
 
 
