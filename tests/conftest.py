@@ -75,3 +75,15 @@ def duck_sf001(sf001):
 @pytest.fixture(scope="session")
 def duck_odd(odd):
     return duck_views(odd)
+
+
+@pytest.fixture(scope="session")
+def golden():
+    from fixture import write_fixture
+
+    return write_fixture(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
+
+
+@pytest.fixture(scope="session")
+def duck_golden(golden):
+    return duck_views(golden)

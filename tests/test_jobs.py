@@ -31,14 +31,14 @@ CASES = {
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_results(spark, odd, duck_odd, name):
+def test_job_results(spark, golden, duck_golden, name):
     query, statement = CASES[name]
-    check_against_sql(query(spark, odd), duck_odd, statement)
+    check_against_sql(query(spark, golden), duck_golden, statement)
 
 
-def test_series_layout_and_year_rebuild(spark, sf001):
+def test_series_layout_and_year_rebuild(spark, golden):
     out = run_dir(spark, "layout")
-    jobs.historic_series_job(spark, sf001, out)
+    jobs.historic_series_job(spark, golden, out)
     series_dir = f"{out}/series"
     assert os.path.isdir(f"{series_dir}/aggregate_level=4/trade_flow=export")
     assert os.path.isdir(f"{series_dir}/aggregate_level=6/trade_flow=import")
@@ -46,20 +46,20 @@ def test_series_layout_and_year_rebuild(spark, sf001):
         assert glob.glob(f"{out}/headings/{source}/aggregate_level=4/trade_flow=*/year=*/")
     before = {
         p: os.path.getmtime(p)
-        for p in glob.glob(f"{series_dir}/aggregate_level=4/trade_flow=*/year=1999/*/*.parquet")
+        for p in glob.glob(f"{series_dir}/aggregate_level=4/trade_flow=*/year=1990/*/*.parquet")
     }
     assert before
-    first = jobs.read_series(spark, out).where(F.col("year") == 2010).count()
-    jobs.historic_series_job(spark, sf001, out, years=[2010])
+    first = jobs.read_series(spark, out).count()
+    jobs.historic_series_job(spark, golden, out, years=[2010])
     after = {
         p: os.path.getmtime(p)
-        for p in glob.glob(f"{series_dir}/aggregate_level=4/trade_flow=*/year=1999/*/*.parquet")
+        for p in glob.glob(f"{series_dir}/aggregate_level=4/trade_flow=*/year=1990/*/*.parquet")
     }
     assert before == after
-    assert jobs.read_series(spark, out).where(F.col("year") == 2010).count() == first
+    assert jobs.read_series(spark, out).count() == first
 
 
-def test_refresh_removes_stale_partitions(spark, sf001):
+def test_refresh_removes_stale_partitions(spark):
     out = run_dir(spark, "stale")
     rows = [
         (4, "export", 2001, "aaa", "bbb", "0101", 5.0),
@@ -79,10 +79,10 @@ def test_refresh_removes_stale_partitions(spark, sf001):
     ]
 
 
-def test_published_layout(spark, sf001):
+def test_published_layout(spark, golden):
     out = run_dir(spark, "published-layout")
-    jobs.historic_series_job(spark, sf001, out)
-    jobs.visualization_tables_job(spark, out, sf001)
+    jobs.historic_series_job(spark, golden, out)
+    jobs.visualization_tables_job(spark, out, golden)
     tables = f"{out}/tables"
     for name in ("yrpc", "yrp", "yrc"):
         assert glob.glob(f"{tables}/{name}/year=*/reporter_iso=*/")
