@@ -29,6 +29,7 @@ from pyspark.sql import types as T
 from tradeweave import schemas
 from tradeweave.operators import dimensions as dims
 from tradeweave.operators import flows, harmonize, quality, series, summaries
+from tradeweave.session import shared_dir
 from tradeweave.sources import (
     TradeTables,
     load_tables,
@@ -302,22 +303,46 @@ def historic_series_job(
 
 
 def level4_cells(
-    spark: SparkSession, tables_root: str, years: Sequence[int] | None = None
+    spark: SparkSession,
+    tables_root: str,
+    years: Sequence[int] | None = None,
+    sources: Sequence[str] = series.SOURCES,
 ) -> DataFrame:
     """The level-4 series of the given years computed in one pass, without writing.
 
-    The same rows the job writes, from one fused aggregation over all
-    sources' mapped records.
+    The same rows the job writes (per cell the largest of the sources'
+    heading sums), from one fused aggregation over the sources' mapped
+    records instead of written and reread heading tables.
     """
     t = load_tables(spark, tables_root)
     corr = t.product_correlation
     mapped = series.stack_sources(
-        {
-            s: harmonize.mapped_detail(_in_years(t.raw(s), years), s, corr)
-            for s in series.SOURCES
-        }
+        {s: harmonize.mapped_detail(_in_years(t.raw(s), years), s, corr) for s in sources}
+    )
+    return series.source_maximum(mapped, list(sources), digits=4)
+
+
+def refresh_level4(
+    spark: SparkSession,
+    tables_root: str,
+    out: str,
+    years: Sequence[int],
+    sources: Sequence[str] = series.SOURCES,
+) -> None:
+    """Rebuild the level-4 series of ``years`` in place; other years stay as stored.
+
+    The refreshed years' partitions are replaced whole and partitions those
+    years no longer reach are emptied, so no stale row of them survives.
+    """
+    publish(
+        spark,
+        level4_cells(spark, tables_root, years, sources),
+        f"{out}/series",
+        SERIES_LAYOUT,
+        schemas.TRADE,
+        list(years),
+        F.col("aggregate_level") == 4,
     )
-    return series.source_maximum(mapped, digits=4)
 
 
 # ---------------------------------------------------------------- resumable build
@@ -358,8 +383,7 @@ def resumable_level4_build(
     size = batch_size or len(todo) or 1
     for i in range(0, len(todo), size):
         batch = todo[i : i + size]
-        build_headings(spark, tables_root, out, batch)
-        consolidate_job(spark, out, batch)
+        refresh_level4(spark, tables_root, out, batch)
         mark_complete(spark, out, batch, run)
     return todo
 
@@ -386,6 +410,7 @@ def merge_series(
     updated = kept.select(*schemas.CELL_KEY).join(batch, schemas.CELL_KEY, "inner")
     inserted = batch.join(stored.select(*schemas.CELL_KEY), schemas.CELL_KEY, "left_anti")
     merged = updated.unionByName(inserted).select(*schemas.FACT_COLUMNS)
+    shared_dir(spark)
     # The merged years are materialised before their partitions are replaced,
     # since they are computed from the partitions being overwritten.
     staged = merged.checkpoint(eager=True)
