@@ -99,18 +99,27 @@ def prefer_source(
     frames: Mapping[str, DataFrame],
     precedence: Sequence[str] = LEVEL6_PRECEDENCE,
     keep_source: bool = False,
+    presence: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Per flow, year and reporter, all rows of the first source present there.
 
     Rows pass as they are (repeats and NULL values kept). The winning rank
     per (flow, year, reporter) is an aggregate bounded by that key space; the
     semi join against it lets adaptive execution broadcast it once measured.
+    ``presence`` may give, per source, a cheaper frame with the same
+    (flow, year, reporter) keys as its rows (such as the unconverted detail
+    slice), so the rank does not recompute conversions.
     """
     ranked = stack_sources({name: frames[name] for name in precedence if name in frames})
     rank = F.array_position(F.array(*[F.lit(s) for s in precedence]), F.col("source"))
     ranked = ranked.withColumn("_rank", rank.cast("int"))
     group = ["trade_flow", "year", "reporter_iso"]
-    best = ranked.groupBy(*group).agg(F.min("_rank").alias("_rank"))
+    keys = ranked
+    if presence is not None:
+        keys = stack_sources(
+            {n: presence[n].select(*group) for n in precedence if n in frames}
+        ).withColumn("_rank", rank.cast("int"))
+    best = keys.groupBy(*group).agg(F.min("_rank").alias("_rank"))
     chosen = ranked.join(best, [*group, "_rank"], "left_semi").drop("_rank")
     cols = [*FACT_COLUMNS, "source"] if keep_source else FACT_COLUMNS
     return chosen.select(*cols)

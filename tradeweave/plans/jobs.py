@@ -247,9 +247,12 @@ def build_level6(
     frames = {
         s: harmonise_source(t, s, years) for s in series.LEVEL6_PRECEDENCE if s in sources
     }
+    presence = {
+        s: harmonize.source_detail(_in_years(t.raw(s), years), s) for s in frames
+    }
     publish(
         spark,
-        series.prefer_source(frames),
+        series.prefer_source(frames, presence=presence),
         f"{out}/series",
         SERIES_LAYOUT,
         schemas.TRADE,

@@ -148,7 +148,8 @@ def subheading_series(spark: SparkSession, root: str) -> DataFrame:
         "sitc1": harmonize.convert_codes(t.sitc1, "sitc1", corr),
         "hs92": harmonize.source_detail(t.hs92, "hs92"),
     }
-    return series.prefer_source(frames)
+    presence = {s: harmonize.source_detail(t.raw(s), s) for s in series.SOURCES}
+    return series.prefer_source(frames, presence=presence)
 
 
 def consolidate_max(spark: SparkSession, root: str) -> DataFrame:
@@ -163,9 +164,13 @@ def consolidate_max_level6(spark: SparkSession, root: str) -> DataFrame:
 
 def cutover_series(spark: SparkSession, root: str) -> DataFrame:
     """Level-4 series by era: HS 1992 where reported, else SITC Rev.2, else Rev.1."""
+    t = load_tables(spark, root)
     rolled = heading_rollup(spark, root)
     frames = {s: rolled.where(F.col("source") == s).drop("source") for s in series.SOURCES}
-    return series.prefer_source(frames, series.CUTOVER_PRECEDENCE, keep_source=True)
+    presence = {s: harmonize.source_detail(t.raw(s), s) for s in series.SOURCES}
+    return series.prefer_source(
+        frames, series.CUTOVER_PRECEDENCE, keep_source=True, presence=presence
+    )
 
 
 # ---------------------------------------------------------------- net flows and tables
