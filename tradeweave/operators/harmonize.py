@@ -130,8 +130,9 @@ def sitc_hops(
 ) -> list[tuple[DataFrame, str, str]]:
     """Crosswalk hops from a SITC revision to HS 1992.
 
-    SITC Rev.2 takes one hop; SITC Rev.1 goes through SITC Rev.2 first, as
-    the reference does, although the table also links it to HS directly.
+    SITC Rev.2 takes one hop; SITC Rev.1 goes through SITC Rev.2 first,
+    although the table also links it to HS directly (``crosswalk_route_diff``
+    lists the codes where the two routes disagree).
     Without ``match_nulls`` the NULL keys are dropped from the crosswalks.
     """
     to_hs92 = build_crosswalk(correlation, "sitc2", "hs92")

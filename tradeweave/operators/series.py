@@ -22,8 +22,8 @@ from tradeweave.functions import heading
 from tradeweave.schemas import CELL_KEY, FACT_COLUMNS
 
 SOURCES = ("hs92", "sitc1", "sitc2")
-# Order in which the level-6 series takes a source: the last one written by
-# the original per-year scripts wins.
+# Order in which the level-6 series takes a source: converted SITC Rev.2
+# first, then SITC Rev.1, then the HS 1992 records.
 LEVEL6_PRECEDENCE = ("sitc2", "sitc1", "hs92")
 # Era order of the alternative cut-over series.
 CUTOVER_PRECEDENCE = ("hs92", "sitc2", "sitc1")

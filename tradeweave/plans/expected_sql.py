@@ -2,9 +2,9 @@
 
 Each constant is a complete SELECT over the input tables registered as views
 under their names (``hs92_trade``, ``product_correlation``, ...). The SQL
-follows the step-by-step join form of the original per-year scripts (filter,
-join, sum, join again) rather than the fused plans of ``queries``, so a test
-that compares the two checks the fusion as well as the rules. The dialect is
+follows a step-by-step join form (filter, join, sum, join again) rather than
+the fused plans of ``queries``, so a test that compares the two checks the
+fusion as well as the rules. The dialect is
 the common subset of DuckDB and Spark SQL where possible.
 """
 
