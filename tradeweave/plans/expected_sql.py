@@ -679,3 +679,8 @@ STREAM_HEADING_SUMS_SQL = f"""
 SELECT aggregate_level, trade_flow, year, reporter_iso, partner_iso, commodity_code,
        trade_value_usd
 FROM ({_headings('hs92')}) h"""
+
+
+def bilateral_sql(series: str) -> str:
+    """``yrpc`` over any level-4 series given as SQL with flow-keyed cells."""
+    return _bilateral(series)
