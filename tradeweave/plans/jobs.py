@@ -132,7 +132,12 @@ def publish(
     partitions change, stale ones included; ``scope`` narrows the refreshed
     partitions further (for example to one level of the series).
     """
-    if years is None or not path_exists(spark, path):
+    if not path_exists(spark, path):
+        # A first write: static overwrite gives the same table without the
+        # staging and per-partition renames of a dynamic overwrite.
+        write_partitioned(df, path, partition_cols, overwrite="static")
+        return
+    if years is None:
         write_partitioned(df, path, partition_cols)
         return
     condition = F.col("year").isin(list(years))
