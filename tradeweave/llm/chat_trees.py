@@ -70,7 +70,7 @@ def chosen_paths(messages: DataFrame, branches: int) -> DataFrame:
         messages.join(known, ["conv_id", "parent"], "left")
         .select(
             *key,
-            F.when("known", F.col("parent")).alias("up"),
+            F.when(F.col("known"), F.col("parent")).alias("up"),
             F.lit(1).cast("long").alias("span"),
             F.coalesce(F.col("score").cast("double"), F.lit(0.0)).alias("total"),
         )

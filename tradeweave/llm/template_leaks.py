@@ -49,7 +49,8 @@ def template_windows(texts: DataFrame, id_column: str, width: int) -> DataFrame:
         ),
     )
     windows = words.select(id_column, hashes.alias("hashes"))
-    return windows.select(id_column, F.posexplode("hashes").alias("place", "hash"))
+    # The outer form keeps the optimizer from computing the array once more for a filter on its size.
+    return windows.select(id_column, F.posexplode_outer("hashes").alias("place", "hash"))
 
 
 def slot_values(texts: DataFrame, id_column: str) -> DataFrame:
@@ -60,7 +61,7 @@ def slot_values(texts: DataFrame, id_column: str) -> DataFrame:
     )
     value = F.lower(F.regexp_replace("word.value", r"^[^\p{L}\d]+|[^\p{L}\d]+$", ""))
     return (
-        words.select(id_column, F.posexplode("w").alias("place", "word"))
+        words.select(id_column, F.posexplode_outer("w").alias("place", "word"))
         .where(F.col("word.slot").contains("⟨"))
         .select(id_column, "place", F.col("word.slot").alias("slot"), value.alias("value"))
     )
@@ -90,7 +91,7 @@ def template_leaks(
     spark = docs.sparkSession
     benchmark = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text")
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    template_windows(benchmark, "item_id", width).withColumnRenamed("place", "item_place").distinct().write.parquet(
+    template_windows(benchmark, "item_id", width).dropna().withColumnRenamed("place", "item_place").distinct().write.parquet(
         f"{work_dir}/benchmark"
     )
     sought = spark.read.parquet(f"{work_dir}/benchmark")
