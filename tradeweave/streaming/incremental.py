@@ -16,6 +16,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from tradeweave import schemas
 from tradeweave.functions import heading
@@ -140,5 +141,5 @@ def dedup_stream(
 
 
 def read_dedup(spark: SparkSession, out: str) -> DataFrame:
-    schema = schemas.TRADE.add("source", "string")
+    schema = StructType([*schemas.TRADE.fields, StructField("source", StringType())])
     return spark.read.schema(schema).parquet(out).select("source", *schemas.FACT_COLUMNS)
