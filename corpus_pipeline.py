@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from tradeweave.llm.hash_index import exact_copies
 from tradeweave.llm.near_copies import near_copies
 from tradeweave.llm.packing import pack_documents
-from tradeweave.llm.queries import TOXIC_FROM, read, tokenizer_file
+from tradeweave.llm.queries import read, tokenizer_file
 from tradeweave.llm.template_leaks import template_leaks
 from tradeweave.llm.toxicity import fit_toxicity
 from tradeweave.session import run_dir
 
+#: Documents go when they are likelier toxic than not.
+DROP_FROM = 0.5
+
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
     return docs.join(dropped.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
@@ -27,7 +30,7 @@ def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose calibrated toxicity reaches the threshold."""
     model = fit_toxicity(docs, read(spark, sf_dir, "labels"), run_dir(spark, "toxicity"))
-    return without(docs, model.score(docs).where(F.col("score") >= TOXIC_FROM))
+    return without(docs, model.score(docs).where(F.col("score") >= DROP_FROM))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
