@@ -133,26 +133,40 @@ class BloomCounts:
 def build_filter(counts: DataFrame, filter_bytes: int, probes: int = 4, segments: int = 64) -> BloomCounts:
     """Store all grams of ``counts`` (``gram``, ``n``; a gram may have many rows) in a filter.
 
-    A gram's remainder names its segment. Each segment is filled by one task and is
-    ``filter_bytes / segments`` large, so ``filter_bytes`` is what reaches the driver.
+    A gram's last bits name its segment, so ``segments`` is a power of two. All rows of a
+    segment meet in one task, which adds them up and returns the segment's bits; together
+    the segments have ``filter_bytes``, which is all that reaches the driver.
     """
     n_bytes = filter_bytes // segments
 
-    def fill(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-        grams, level = rows["gram"].to_numpy().view(np.uint64), BloomCounts.level(rows["n"].to_numpy())
-        bits = np.zeros(8 * n_bytes, dtype=np.uint8)
-        for k in range(1, int(level.max()) + 1):
-            grams, level = grams[level >= k], level[level >= k]
-            for probe in range(probes):
-                bits[BloomCounts.places(grams, k, probe, 8 * n_bytes)] = 1
-        return pd.DataFrame({"segment": [key[0]], "bits": [np.packbits(bits, bitorder="little").tobytes()]})
-
-    # The remainder of the unsigned number; segments must be a power of two.
-    segment = F.col("gram").bitwiseAND(F.lit(segments - 1)).alias("segment")
-    summed = counts.groupBy(segment, "gram").agg(F.sum("n").alias("n"))
-    rows = summed.groupBy("segment").applyInPandas(fill, "segment long, bits binary").collect()
+    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bits, seen = np.zeros(segments * n_bytes, dtype=np.uint8), np.zeros(segments, dtype=bool)
+        for batch in batches:
+            grams = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
+            level = BloomCounts.level(batch.column(1).to_numpy(zero_copy_only=False))
+            seen[grams % np.uint64(segments)] = True
+            k = 1
+            while len(grams):
+                first = grams % np.uint64(segments) * np.uint64(n_bytes)
+                for probe in range(probes):
+                    place = BloomCounts.places(grams, k, probe, 8 * n_bytes)
+                    at, bit = first + (place >> np.uint64(3)), place & np.uint64(7)
+                    for b in range(8):
+                        bits[at[bit == b]] |= np.uint8(1 << b)
+                k += 1
+                grams, level = grams[level >= k], level[level >= k]
+        for segment in np.flatnonzero(seen):
+            own = bits[segment * n_bytes : (segment + 1) * n_bytes]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([segment], pa.int64()), pa.array([own.tobytes()], pa.binary())], names=["segment", "bits"]
+            )
+
+    segment = F.col("gram").bitwiseAND(F.lit(segments - 1))
+    summed = (
+        counts.withColumn("segment", segment).repartition("segment").groupBy("segment", "gram").agg(F.sum("n").alias("n"))
+    )
     bits = np.zeros((segments, n_bytes), dtype=np.uint8)
-    for row in rows:
+    for row in summed.select("gram", "n").mapInArrow(fill, "segment long, bits binary").collect():
         bits[row["segment"]] = np.frombuffer(row["bits"], dtype=np.uint8)
     return BloomCounts(bits, probes)
 
@@ -251,7 +265,7 @@ class NgramModel:
 def fit_ngram_model(
     docs: DataFrame,
     work_dir: str,
-    filter_bytes: int = 128 << 20,
+    filter_bytes: int = 64 << 20,
     head_size: int = 1 << 17,
     pair_weight: float = 0.15,
 ) -> NgramModel:
