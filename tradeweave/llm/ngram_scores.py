@@ -105,35 +105,39 @@ class BloomCounts:
         return np.where(level > 0, np.floor(low * 1.4 + 0.1), 0.0)
 
     @staticmethod
-    def places(grams: np.ndarray, level: int, probe: int, n_bits: int) -> np.ndarray:
-        step = mix(grams + np.uint64(level)) | np.uint64(1)
-        place = (grams ^ (step >> np.uint64(7))) + np.uint64(probe) * step
-        return (place >> np.uint64(20)) % np.uint64(n_bits)
+    def steps(grams: np.ndarray, level: int) -> np.ndarray:
+        """How far apart a level's probes of each gram are."""
+        return mix(grams + np.uint64(level)) | np.uint64(1)
+
+    @staticmethod
+    def places(grams: np.ndarray, steps: np.ndarray, probe: int, n_bits: int) -> np.ndarray:
+        """The bit of a segment of ``n_bits``, a power of two, that a probe looks at."""
+        place = (grams ^ (steps >> np.uint64(7))) + np.uint64(probe) * steps
+        return (place >> np.uint64(20)) & np.uint64(n_bits - 1)
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Levels read back by asking for one after another."""
         n_segments, n_bytes = self.bits.shape
         flat = self.bits.reshape(-1)
         found = np.zeros(len(grams), dtype=np.int64)
-        open_, level = np.arange(len(grams)), 1
-        while len(open_):
+        first = (grams & np.uint64(n_segments - 1)) * np.uint64(n_bytes)
+        rows, level = np.arange(len(grams)), 1
+        while len(rows):
+            steps = self.steps(grams, level)
             for probe in range(self.probes):
-                own = grams[open_]
-                place = self.places(own, level, probe, 8 * n_bytes)
-                at = (own % np.uint64(n_segments)) * np.uint64(n_bytes) + (place >> np.uint64(3))
-                hit = flat[at] >> (place & np.uint64(7)).astype(np.uint8) & 1
-                open_ = open_[hit == 1]
-                if not len(open_):
-                    return found
-            found[open_] = level
+                place = self.places(grams, steps, probe, 8 * n_bytes)
+                byte = flat[first + (place >> np.uint64(3))]
+                hit = (byte >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
+                rows, grams, steps, first = rows[hit], grams[hit], steps[hit], first[hit]
+            found[rows] = level
             level += 1
         return found
 
 
-def build_filter(counts: DataFrame, filter_bytes: int, probes: int = 4, segments: int = 64) -> BloomCounts:
+def build_filter(counts: DataFrame, filter_bytes: int, probes: int = 4, segments: int = 256) -> BloomCounts:
     """Store all grams of ``counts`` (``gram``, ``n``; a gram may have many rows) in a filter.
 
-    A gram's last bits name its segment, so ``segments`` is a power of two. All rows of a
+    A gram's last bits name its segment; ``segments`` and ``filter_bytes`` are powers of two. All rows of a
     segment meet in one task, which adds them up and returns the segment's bits; together
     the segments have ``filter_bytes``, which is all that reaches the driver.
     """
@@ -144,12 +148,13 @@ def build_filter(counts: DataFrame, filter_bytes: int, probes: int = 4, segments
         for batch in batches:
             grams = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
             level = BloomCounts.level(batch.column(1).to_numpy(zero_copy_only=False))
-            seen[grams % np.uint64(segments)] = True
+            seen[grams & np.uint64(segments - 1)] = True
             k = 1
             while len(grams):
-                first = grams % np.uint64(segments) * np.uint64(n_bytes)
+                first = (grams & np.uint64(segments - 1)) * np.uint64(n_bytes)
+                steps = BloomCounts.steps(grams, k)
                 for probe in range(probes):
-                    place = BloomCounts.places(grams, k, probe, 8 * n_bytes)
+                    place = BloomCounts.places(grams, steps, probe, 8 * n_bytes)
                     at, bit = first + (place >> np.uint64(3)), place & np.uint64(7)
                     for b in range(8):
                         bits[at[bit == b]] |= np.uint8(1 << b)
