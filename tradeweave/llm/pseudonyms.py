@@ -27,7 +27,7 @@ PATTERN = re.compile(
     r"""
     (?P<email>(?<![\w.+-])[\w+-][\w.+-]*(?=@[\w-]+(?:\.[\w-]+)+))
   | (?P<iban>(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))
-  | (?P<secret>(?<![A-Za-z0-9])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9]))
+  | (?P<secret>(?<![A-Za-z0-9])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9]))
   | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
   | (?P<day>(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-]))
   | (?P<phone>(?<!\d)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\d)|(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d))
@@ -38,6 +38,10 @@ PATTERN = re.compile(
 )
 
 
+#: Every value has one of these characters, and none goes across a line break.
+SOME = re.compile("[0-9@]")
+
+
 class Permutation:
     """Keyed permutations of ``range(size)``, one for each format and size."""
 
@@ -185,7 +189,10 @@ class Pseudonymiser:
             found[match.lastgroup] += 1
             return new
 
-        return PATTERN.sub(replace, text), found
+        if not SOME.search(text):
+            return text, found
+        lines = [PATTERN.sub(replace, line) if SOME.search(line) else line for line in text.split("\n")]
+        return "\n".join(lines), found
 
 
 def pseudonymise(docs: DataFrame, key: bytes, inverse: bool = False) -> DataFrame:
