@@ -85,16 +85,12 @@ def chosen_paths(messages: DataFrame, branches: int) -> DataFrame:
             "conv_id", F.col("message").alias("up"), F.col("up").alias("up2"), F.col("span").alias("span2"),
             F.col("total").alias("total2"),
         )
-        jumps = (
-            jumps.join(above, ["conv_id", "up"], "left")
-            .select(
-                *key,
-                F.col("up2").alias("up"),
-                (F.col("span") + F.coalesce("span2", F.lit(0))).alias("span"),
-                (F.col("total") + F.coalesce("total2", F.lit(0.0))).alias("total"),
-            )
-            .checkpoint()
-        )
+        # Messages whose root is reached take no further part.
+        further = jumps.where("up IS NOT NULL").join(above, ["conv_id", "up"]).select(
+            *key, F.col("up2").alias("up"), (F.col("span") + F.col("span2")).alias("span"),
+            (F.col("total") + F.col("total2")).alias("total"),
+        )
+        jumps = jumps.where("up IS NULL").unionByName(further).checkpoint()
         levels.append(jumps)
         open_before = still_open
     rooted = jumps.where("up IS NULL").select(*key, "span", (F.col("total") / F.col("span")).alias("worth"))
