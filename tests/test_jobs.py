@@ -79,6 +79,41 @@ def test_refresh_removes_stale_partitions(spark):
     ]
 
 
+def test_full_rebuild_replaces_its_level_only(spark):
+    out = run_dir(spark, "full-rebuild")
+    path, layout = f"{out}/series", schemas.SERIES_PARTITIONS
+    cell = lambda level, reporter: (level, "export", 2001, reporter, "bbb", "0101", 5.0)
+    put = lambda level, *reporters: jobs.publish(
+        spark,
+        spark.createDataFrame([cell(level, r) for r in reporters], schemas.TRADE),
+        path,
+        layout,
+        schemas.TRADE,
+        within={"aggregate_level": level},
+    )
+    put(6, "aaa", "ccc")
+    put(4, "aaa", "c/c")
+    put(4, "aaa")
+    back = sorted(tuple(r) for r in read_partitioned(spark, path, schemas.TRADE).collect())
+    assert back == [cell(4, "aaa"), cell(6, "aaa"), cell(6, "ccc")]
+
+
+def test_refresh_empties_folders_with_escaped_names(spark):
+    out = run_dir(spark, "escaped")
+    rows = [(4, "export", 2001, r, "bbb", "0101", 5.0) for r in ("a/a", "ccc")]
+    publish = lambda rows, **years: jobs.publish(
+        spark,
+        spark.createDataFrame(rows, schemas.TRADE),
+        f"{out}/series",
+        schemas.SERIES_PARTITIONS,
+        schemas.TRADE,
+        **years,
+    )
+    publish(rows)
+    publish(rows[1:], years=[2001])
+    assert read_partitioned(spark, f"{out}/series", schemas.TRADE).count() == 1
+
+
 def test_published_layout(spark, golden):
     out = run_dir(spark, "published-layout")
     jobs.historic_series_job(spark, golden, out)

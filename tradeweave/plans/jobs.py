@@ -20,7 +20,7 @@ only the partitions of those years.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +33,7 @@ from tradeweave.session import shared_dir
 from tradeweave.sources import (
     TradeTables,
     load_tables,
+    partition_folder,
     read_partitioned,
     refresh_partitions,
     write_partitioned,
@@ -123,26 +124,28 @@ def publish(
     partition_cols: Sequence[str],
     schema: T.StructType,
     years: Sequence[int] | None = None,
-    scope=None,
+    within: Mapping[str, object] | None = None,
 ) -> None:
-    """Write a partitioned table, or refresh the given years of an existing one.
+    """Replace a partitioned table, one part of it, or some years.
 
-    Without ``years`` the table is written whole (dynamic overwrite, so other
-    levels sharing the root stay). With ``years`` only those years'
-    partitions change, stale ones included; ``scope`` narrows the refreshed
-    partitions further (for example to one level of the series).
+    ``within`` names the part by its leading partition columns (for example
+    one level of the series); the rest of the table is not touched. Without
+    ``years`` that part is replaced whole, so nothing survives that ``df``
+    does not hold. With ``years`` only those years' partitions change, stale
+    ones included.
     """
+    within = dict(within or {})
+    if years is None:
+        folder = "/".join([path, *(partition_folder(c, v) for c, v in within.items())])
+        inner = [c for c in partition_cols if c not in within]
+        write_partitioned(df.drop(*within), folder, inner, overwrite="static")
+        return
     if not path_exists(spark, path):
-        # A first write: static overwrite gives the same table without the
-        # staging and per-partition renames of a dynamic overwrite.
         write_partitioned(df, path, partition_cols, overwrite="static")
         return
-    if years is None:
-        write_partitioned(df, path, partition_cols)
-        return
     condition = F.col("year").isin(list(years))
-    if scope is not None:
-        condition = condition & scope
+    for column, value in within.items():
+        condition = condition & (F.col(column) == value)
     refresh_partitions(spark, df, path, partition_cols, schema, condition)
 
 
@@ -210,7 +213,7 @@ def sitc_to_hs92_job(
             ["source", "year"],
             REPORT,
             years,
-            F.col("source") == source,
+            {"source": source},
         )
     finally:
         level6.unpersist()
@@ -262,7 +265,7 @@ def build_level6(
         SERIES_LAYOUT,
         schemas.TRADE,
         years,
-        F.col("aggregate_level") == 6,
+        {"aggregate_level": 6},
     )
 
 
@@ -287,7 +290,7 @@ def consolidate_job(
         SERIES_LAYOUT,
         schemas.TRADE,
         years,
-        F.col("aggregate_level") == 4,
+        {"aggregate_level": 4},
     )
 
 
@@ -349,7 +352,7 @@ def refresh_level4(
         SERIES_LAYOUT,
         schemas.TRADE,
         list(years),
-        F.col("aggregate_level") == 4,
+        {"aggregate_level": 4},
     )
 
 
@@ -429,7 +432,7 @@ def merge_series(
         SERIES_LAYOUT,
         schemas.TRADE,
         batch_years,
-        F.col("aggregate_level") == level,
+        {"aggregate_level": level},
     )
 
 

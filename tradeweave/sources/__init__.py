@@ -1,6 +1,7 @@
 """Scans and sinks: typed reads, hive-partitioned and single-file writes."""
 
 from tradeweave.sources.sinks import (
+    partition_folder,
     read_partitioned,
     refresh_partitions,
     write_partitioned,
@@ -16,6 +17,7 @@ from tradeweave.sources.tables import (
 )
 
 __all__ = [
+    "partition_folder",
     "RAW_TABLES",
     "TradeTables",
     "load_tables",

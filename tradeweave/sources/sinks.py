@@ -9,12 +9,14 @@ appears. ``maxRecordsPerFile`` caps file size inside big directories.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
+SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 
 
 def write_partitioned(
@@ -31,14 +33,33 @@ def write_partitioned(
     that receive rows, so separate writes can add years or levels to one
     root; ``"static"`` replaces the whole root.
     """
-    (
-        df.hint("rebalance", *partition_cols)
-        .write.mode(mode)
-        .option("partitionOverwriteMode", overwrite)
-        .option("maxRecordsPerFile", max_records_per_file)
-        .partitionBy(*partition_cols)
-        .parquet(path)
-    )
+    conf = df.sparkSession.conf
+    before = conf.get(SMALLEST_TASK, None)
+    # Creating directories takes longer than writing their few rows, so small
+    # tasks must not be merged into one.
+    conf.set(SMALLEST_TASK, "1b")
+    try:
+        (
+            df.hint("rebalance", *partition_cols)
+            .write.mode(mode)
+            .option("partitionOverwriteMode", overwrite)
+            .option("maxRecordsPerFile", max_records_per_file)
+            .partitionBy(*partition_cols)
+            .parquet(path)
+        )
+    finally:
+        if before is None:
+            conf.unset(SMALLEST_TASK)
+        else:
+            conf.set(SMALLEST_TASK, before)
+
+
+def partition_folder(column: str, value: object) -> str:
+    """The folder name ``column=value`` with the escapes of hive-style layouts."""
+    if value is None or value == "":
+        return f"{column}=__HIVE_DEFAULT_PARTITION__"
+    escaped = re.sub(r"[\x01-\x1f\x7f\"#%'*/:=?\\{\[\]^]", lambda m: f"%{ord(m[0]):02X}", str(value))
+    return f"{column}={escaped}"
 
 
 def read_partitioned(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -83,5 +104,5 @@ def refresh_partitions(
     data_cols = [f for f in schema.fields if f.name not in set(partition_cols)]
     empty = spark.createDataFrame([], T.StructType(data_cols))
     for row in stale_dirs:
-        sub = "/".join(f"{c}={row[c]}" for c in partition_cols)
+        sub = "/".join(partition_folder(c, row[c]) for c in partition_cols)
         empty.write.mode("overwrite").parquet(f"{path}/{sub}")
