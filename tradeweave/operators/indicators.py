@@ -204,7 +204,8 @@ def product_diversity(yrc: DataFrame) -> DataFrame:
 
 def rca(yrc: DataFrame) -> DataFrame:
     """Balassa index ``(x / x_r) / (x_p / x_all)`` per reporter, heading and year."""
-    x = yrc.where(F.col("commodity_code").isNotNull()).select(
+    # All branches share this filter, so they can share one scan and shuffle.
+    x = yrc.dropna(subset=["year", "reporter_iso", "commodity_code"]).select(
         "year", "reporter_iso", "commodity_code", F.col("trade_value_usd_exp").alias("x")
     )
     by_reporter = x.groupBy("year", "reporter_iso").agg(F.sum("x").alias("x_r"))
@@ -325,17 +326,15 @@ def anomalous_cells(
     yrpc: DataFrame,
     jump: float = 10.0,
     history: int = 3,
-    min_value: float = 1000.0,
 ) -> DataFrame:
     """Bilateral cells whose exports break from their own history or their mirror.
 
     ``history_break``: the export value differs by more than ``jump`` times
     from the geometric mean of the cell's previous ``history`` reported
     years. ``mirror_break``: it differs by more than ``jump`` times from the
-    partner's reported imports from the reporter. Values below ``min_value``
-    on both sides are ignored. The history window runs per cell over its
-    years (at most one row per year); the mirror figure is met by an
-    aggregation of swapped rows, not a self-join.
+    partner's reported imports from the reporter. The history window runs per
+    cell over its years (at most one row per year); the mirror figure is
+    joined with reporter and partner swapped.
     """
     exp = F.col("trade_value_usd_exp")
     cell = ["reporter_iso", "partner_iso", "commodity_code"]
@@ -368,9 +367,8 @@ def anomalous_cells(
     )
 
     def breaks(other: str) -> Column:
-        big = F.greatest(exp, F.col(other)) >= min_value
         ratio = F.greatest(exp / F.col(other), F.col(other) / exp)
-        return F.coalesce(big & (ratio > jump), F.lit(False))
+        return F.coalesce(ratio > jump, F.lit(False))
 
     return (
         joined.withColumn("history_break", breaks("history_value"))

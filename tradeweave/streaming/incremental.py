@@ -136,6 +136,8 @@ def dedup_stream(
             F.lit(name).alias("source"), *schemas.FACT_COLUMNS
         )
         stream = tagged if stream is None else stream.unionByName(tagged)
+    # Adding zero turns -0.0 into 0.0, which the state would keep apart.
+    stream = stream.withColumn("trade_value_usd", F.col("trade_value_usd") + F.lit(0.0))
     distinct = stream.dropDuplicates(["source", *schemas.FACT_COLUMNS])
     _run(distinct.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
