@@ -4,7 +4,11 @@ from __future__ import annotations
 
 import glob
 import os
+import shutil
 
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -133,3 +137,34 @@ def test_published_layout(spark, golden):
         ).first()
         totals[name] = (row[0], row[1])
     assert len(set(totals.values())) == 1, totals
+
+
+def test_null_code_stops_the_job_before_any_write(spark, golden, monkeypatch):
+    out = run_dir(spark, "null-code")
+    convert = jobs.harmonise_source
+    lose_code = lambda t, source, years=None: convert(t, source, years).withColumn(
+        "commodity_code", F.when(F.lit(source != "sitc2"), F.col("commodity_code"))
+    )
+    monkeypatch.setattr(jobs, "harmonise_source", lose_code)
+    with pytest.raises(ValueError, match="left NULL"):
+        jobs.historic_series_job(spark, golden, out)
+    assert not os.path.exists(out)
+
+
+def test_stopped_series_job_resumes(spark, golden):
+    root = shutil.copytree(golden, run_dir(spark, "two-years"))
+    for name in ("hs92_trade", "sitc1_trade", "sitc2_trade"):
+        rows = pq.read_table(f"{golden}/{name}.parquet")
+        later = pc.add(rows["year"], pa.scalar(1, rows["year"].type))
+        place = rows.schema.get_field_index("year")
+        both = pa.concat_tables([rows, rows.set_column(place, rows.schema.field(place), later)])
+        pq.write_table(both, f"{root}/{name}.parquet")
+    whole, out = run_dir(spark, "whole"), run_dir(spark, "stopped")
+    expected = sorted(map(str, jobs.historic_series_job(spark, root, whole).collect()))
+    years = sorted(r.year for r in jobs.read_series(spark, whole).select("year").distinct().collect())
+    jobs.resumable_series_job(spark, root, out, years[:1])
+    # The stopped run left a made-up row of the next year.
+    stray = spark.createDataFrame([(4, "export", years[1], "zzz", "bbb", "0101", 1.0)], schemas.TRADE)
+    jobs.write_partitioned(stray, f"{out}/series", schemas.SERIES_PARTITIONS)
+    assert jobs.resumable_series_job(spark, root, out, years) == years[1:]
+    assert sorted(map(str, jobs.read_series(spark, out).collect())) == expected

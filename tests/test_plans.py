@@ -42,3 +42,14 @@ def test_no_python_in_core_plans(spark, sf001, name):
 
 def test_rankings_limit_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in physical(q.top_products(spark, sf001))
+
+
+@pytest.mark.parametrize(
+    "name, scans", [("subheading_series", 6), ("cutover_series", 6), ("anomalous_cells", 3), ("rca", 1)]
+)
+def test_trade_tables_are_scanned_no_more_than_needed(spark, sf001, name, scans):
+    df = getattr(q, name)(spark, sf001)
+    df.collect()
+    plan = physical(df).split("== Initial Plan ==")[0]
+    reads = [line for line in plan.splitlines() if "FileScan" in line and "aggregate_level" in line]
+    assert len(reads) == scans

@@ -28,6 +28,17 @@ def test_heading_sums_stream_in_batches(spark, odd):
     assert_same_rows(got, [tuple(r) for r in batch.collect()])
 
 
+def test_heading_sums_stream_goes_on_after_a_restart(spark, odd):
+    out = run_dir(spark, "stream-test")
+    source, rows = f"{out}/hs92_trade", spark.read.parquet(table_path(odd, "hs92_trade"))
+    for part in (rows.where("year % 2 = 0"), rows.where("year % 2 = 1 OR year IS NULL"), rows.limit(0)):
+        part.write.mode("append").parquet(source)
+        incremental.heading_sums_stream(spark, source, f"{out}/t", f"{out}/c")
+    got = [tuple(r) for r in incremental.read_heading_sums(spark, f"{out}/t").collect()]
+    batch = q.heading_rollup(spark, odd).where("source = 'hs92'").drop("source")
+    assert_same_rows(got, [tuple(r) for r in batch.collect()])
+
+
 def test_yrpc_stream_in_batches(spark, odd):
     out = run_dir(spark, "stream-test")
     source = split_copy(spark, odd, "hs92_trade", out)

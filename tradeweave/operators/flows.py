@@ -114,28 +114,25 @@ def mirror_flows(yrpc: DataFrame) -> DataFrame:
     key and its import under the swapped key (partner as reporter); one
     aggregation then meets both figures without a join or its skew.
     """
-    own = yrpc.where(F.col("trade_value_usd_exp") > 0).select(
-        "year",
-        "reporter_iso",
-        "partner_iso",
-        "commodity_code",
-        F.col("trade_value_usd_exp").alias("exp_reported"),
-        F.lit(None).cast("double").alias("imp_mirror"),
-    )
-    mirrored = yrpc.where(F.col("trade_value_usd_imp") > 0).select(
-        "year",
-        F.col("partner_iso").alias("reporter_iso"),
-        F.col("reporter_iso").alias("partner_iso"),
-        "commodity_code",
-        F.lit(None).cast("double").alias("exp_reported"),
-        F.col("trade_value_usd_imp").alias("imp_mirror"),
+    none = F.lit(0.0)
+    sides = F.array(
+        F.struct(
+            "reporter_iso",
+            "partner_iso",
+            F.col("trade_value_usd_exp").alias("exp_reported"),
+            none.alias("imp_mirror"),
+        ),
+        F.struct(
+            F.col("partner_iso").alias("reporter_iso"),
+            F.col("reporter_iso").alias("partner_iso"),
+            none.alias("exp_reported"),
+            F.col("trade_value_usd_imp").alias("imp_mirror"),
+        ),
     )
     return (
-        own.unionByName(mirrored)
+        yrpc.select("year", "commodity_code", F.inline(sides))
+        .where((F.col("exp_reported") > 0) | (F.col("imp_mirror") > 0))
         .groupBy(*BILATERAL_KEY)
-        .agg(
-            F.coalesce(F.sum("exp_reported"), F.lit(0.0)).alias("exp_reported"),
-            F.coalesce(F.sum("imp_mirror"), F.lit(0.0)).alias("imp_mirror"),
-        )
+        .agg(F.sum("exp_reported").alias("exp_reported"), F.sum("imp_mirror").alias("imp_mirror"))
         .withColumn("gap", F.col("imp_mirror") - F.col("exp_reported"))
     )

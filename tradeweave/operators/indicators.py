@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradeweave.operators.flows import mirror_flows
+
 
 def trade_balance(yr: DataFrame) -> DataFrame:
     """Net exports minus net imports, and that balance as a share of all trade."""
@@ -293,32 +295,50 @@ def level_forecast(
     yr: DataFrame,
     target_year: int = 2020,
     required_years: int = 5,
-    alpha: float = 0.7,
+    weight: float = 0.9,
+    needed_wins: float = 0.75,
 ) -> DataFrame:
     """Forecast each established exporter's net exports for ``target_year``.
 
     Targets are reporters with positive exports in each of the
-    ``required_years`` years before the target; only those years' rows are
-    read. The forecast is simple exponential smoothing of that history with
-    weight ``alpha`` on the latest year: trade figures swing strongly from
-    year to year, and the smoothed level is steadier than the last value. The
-    weights are a closed form, so one aggregation per reporter computes it.
+    ``required_years`` years before the target. The forecast is last year's
+    value, or a blend of the last two years (in logs, ``weight`` on the last)
+    if that did better in the past: every earlier year is forecast in the same
+    way, and the blend is used only if its median error was the smaller one in
+    a share of at least ``needed_wins`` of those years. No row of the target
+    year or later is read.
     """
-    first = target_year - required_years
-    history = yr.where(F.col("year").between(first, target_year - 1))
     exp = F.col("trade_value_usd_exp")
-    age = F.lit(target_year - 1) - F.col("year")
-    weight = F.when(
-        F.col("year") == first, F.pow(F.lit(1 - alpha), age)
-    ).otherwise(F.lit(alpha) * F.pow(F.lit(1 - alpha), age))
-    return (
-        history.groupBy("reporter_iso")
+    age = F.col("age")
+    # Each row serves as the outcome of its own year and as history of the next ones.
+    cases = (
+        yr.where(F.col("year") < target_year)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(required_years))))
+        .groupBy("reporter_iso", (F.col("year") + age).alias("target"))
         .agg(
-            F.count_if(exp > 0).alias("_positive"),
-            F.sum(weight * exp).alias("predicted_exp"),
+            F.count_if((age > 0) & (exp > 0)).alias("positive_years"),
+            F.max(F.when(age == 0, exp)).alias("actual"),
+            F.max(F.when(age == 1, exp)).alias("last"),
+            F.max(F.when(age == 2, exp)).alias("before"),
+        )
+        .where(F.col("positive_years") == required_years)
+        .withColumn(
+            "blend", F.exp(weight * F.log("last") + (1 - weight) * F.log("before"))
         )
-        .where(F.col("_positive") == required_years)
-        .select("reporter_iso", "predicted_exp")
+    )
+
+    def error(forecast: str) -> Column:
+        return F.median(F.abs(F.log(F.col(forecast) / F.col("actual"))))
+
+    backtests = (
+        cases.where((F.col("target") < target_year) & (F.col("actual") > 0))
+        .groupBy("target")
+        .agg((error("blend") < error("last")).cast("int").alias("won"))
+    )
+    wins = backtests.agg(F.coalesce(F.avg("won"), F.lit(0.0))).scalar()
+    return cases.where(F.col("target") == target_year).select(
+        "reporter_iso",
+        F.when(wins >= needed_wins, F.col("blend")).otherwise(F.col("last")).alias("predicted_exp"),
     )
 
 
@@ -333,45 +353,27 @@ def anomalous_cells(
     from the geometric mean of the cell's previous ``history`` reported
     years. ``mirror_break``: it differs by more than ``jump`` times from the
     partner's reported imports from the reporter. The history window runs per
-    cell over its years (at most one row per year); the mirror figure is
-    joined with reporter and partner swapped.
+    cell over its years (at most one row per year).
     """
     exp = F.col("trade_value_usd_exp")
     cell = ["reporter_iso", "partner_iso", "commodity_code"]
     past = Window.partitionBy(*cell).orderBy("year").rowsBetween(-history, -1)
-    with_history = yrpc.where(exp > 0).withColumn(
-        "history_value", F.exp(F.avg(F.log(exp)).over(past))
-    )
-    mirror = yrpc.where(F.col("trade_value_usd_imp") > 0).select(
-        "year",
-        F.col("partner_iso").alias("reporter_iso"),
-        F.col("reporter_iso").alias("partner_iso"),
-        "commodity_code",
-        F.col("trade_value_usd_imp").alias("mirror_value"),
-    )
-    joined = with_history.join(
-        mirror,
-        (with_history["year"] == mirror["year"])
-        & (with_history["reporter_iso"] == mirror["reporter_iso"])
-        & (with_history["partner_iso"] == mirror["partner_iso"])
-        & with_history["commodity_code"].eqNullSafe(mirror["commodity_code"]),
-        "left",
-    ).select(
-        with_history["year"],
-        with_history["reporter_iso"],
-        with_history["partner_iso"],
-        with_history["commodity_code"],
-        "trade_value_usd_exp",
-        "history_value",
-        "mirror_value",
-    )
 
     def breaks(other: str) -> Column:
         ratio = F.greatest(exp / F.col(other), F.col(other) / exp)
         return F.coalesce(ratio > jump, F.lit(False))
 
     return (
-        joined.withColumn("history_break", breaks("history_value"))
+        mirror_flows(yrpc)
+        .where(F.col("exp_reported") > 0)
+        .select(
+            "year",
+            *cell,
+            F.col("exp_reported").alias("trade_value_usd_exp"),
+            F.exp(F.avg(F.log("exp_reported")).over(past)).alias("history_value"),
+            F.nullif("imp_mirror", F.lit(0.0)).alias("mirror_value"),
+        )
+        .withColumn("history_break", breaks("history_value"))
         .withColumn("mirror_break", breaks("mirror_value"))
         .where(F.col("history_break") | F.col("mirror_break"))
     )

@@ -7,8 +7,8 @@ Layout below an output folder ``out``:
   the maximum over sources.
 - ``out/headings/<source>``: each source's level-4 heading table, same layout.
 - ``out/mapping_report``: rows and value sent to the unmapped code.
-- ``out/progress``: years whose level-4 series is complete (one row per year
-  and run), used to resume a stopped build.
+- ``out/progress``: years whose build is complete (one row per year and run),
+  used to resume a stopped build.
 - ``out/tables/<name>``: the bilateral table ``yrpc`` and its roll-ups;
   ``out/tables/attributes/<name>``: the dimension files.
 
@@ -20,7 +20,7 @@ only the partitions of those years.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 from tradeweave import schemas
 from tradeweave.operators import dimensions as dims
 from tradeweave.operators import flows, harmonize, quality, series, summaries
-from tradeweave.session import shared_dir
+from tradeweave.session import run_dir
 from tradeweave.sources import (
     TradeTables,
     load_tables,
@@ -175,13 +175,57 @@ def harmonise_source(
     return harmonize.convert_codes(raw, source, t.product_correlation)
 
 
+def converted_source(
+    spark: SparkSession, t: TradeTables, source: str, years: Sequence[int] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """A SITC source's converted level-6 rows and their mapping report.
+
+    Several tables derive from the converted rows, so they are written once to
+    the shared working folder and read back. Raises if a converted code is NULL.
+    """
+    path = run_dir(spark, f"converted-{source}")
+    harmonise_source(t, source, years).write.parquet(path)
+    level6 = spark.read.parquet(path)
+    report = harmonize.mapping_report(level6, source)
+    harmonize.check_mapped(report)
+    return level6, report
+
+
+def write_heading_table(
+    spark: SparkSession,
+    out: str,
+    source: str,
+    level6: DataFrame,
+    report: DataFrame | None = None,
+    years: Sequence[int] | None = None,
+) -> None:
+    """Write one source's level-4 heading table and, if given, its mapping report."""
+    publish(
+        spark,
+        harmonize.rollup_codes(level6),
+        f"{out}/headings/{source}",
+        SERIES_LAYOUT,
+        schemas.TRADE,
+        years,
+    )
+    if report is not None:
+        publish(
+            spark,
+            report,
+            f"{out}/mapping_report",
+            ["source", "year"],
+            REPORT,
+            years,
+            {"source": source},
+        )
+
+
 def sitc_to_hs92_job(
     spark: SparkSession,
     tables_root: str,
     out: str,
     source: str = "sitc1",
     years: Sequence[int] | None = None,
-    write_level6: bool = True,
 ) -> DataFrame:
     """Harmonise one SITC source for a list of years.
 
@@ -192,31 +236,11 @@ def sitc_to_hs92_job(
     a shared partition). Returns the mapping report of the run.
     """
     t = load_tables(spark, tables_root)
-    level6 = harmonise_source(t, source, years).persist()
-    try:
-        report = harmonize.mapping_report(level6, source)
-        harmonize.check_mapped(report)
-        if write_level6:
-            write_partitioned(level6, f"{out}/series", SERIES_LAYOUT)
-        publish(
-            spark,
-            harmonize.rollup_codes(level6),
-            f"{out}/headings/{source}",
-            SERIES_LAYOUT,
-            schemas.TRADE,
-            years,
-        )
-        publish(
-            spark,
-            report,
-            f"{out}/mapping_report",
-            ["source", "year"],
-            REPORT,
-            years,
-            {"source": source},
-        )
-    finally:
-        level6.unpersist()
+    level6, report = converted_source(spark, t, source, years)
+    path = f"{out}/series"
+    overwrite = "dynamic" if path_exists(spark, path) else "static"
+    write_partitioned(level6, path, SERIES_LAYOUT, overwrite=overwrite)
+    write_heading_table(spark, out, source, level6, report, years)
     return report
 
 
@@ -226,35 +250,34 @@ def build_headings(
     out: str,
     years: Sequence[int] | None = None,
     sources: Sequence[str] = series.SOURCES,
-) -> None:
-    """Write each source's level-4 heading table (and the SITC mapping reports)."""
+) -> dict[str, DataFrame]:
+    """Write each source's level-4 heading table (and the SITC mapping reports).
+
+    All conversions are checked before the first table is written. Returns the
+    sources' level-6 rows.
+    """
     t = load_tables(spark, tables_root)
-    for source in sources:
-        if source == "hs92":
-            publish(
-                spark,
-                harmonize.rollup_codes(harmonise_source(t, "hs92", years)),
-                f"{out}/headings/hs92",
-                SERIES_LAYOUT,
-                schemas.TRADE,
-                years,
-            )
-        else:
-            sitc_to_hs92_job(spark, tables_root, out, source, years, write_level6=False)
+    checked = {
+        s: (harmonise_source(t, s, years), None)
+        if s == "hs92"
+        else converted_source(spark, t, s, years)
+        for s in sources
+    }
+    for source, (level6, report) in checked.items():
+        write_heading_table(spark, out, source, level6, report, years)
+    return {source: level6 for source, (level6, _) in checked.items()}
 
 
 def build_level6(
     spark: SparkSession,
     tables_root: str,
     out: str,
+    level6: Mapping[str, DataFrame],
     years: Sequence[int] | None = None,
-    sources: Sequence[str] = series.SOURCES,
 ) -> None:
     """Write the level-6 series: per flow, year and reporter the preferred source."""
     t = load_tables(spark, tables_root)
-    frames = {
-        s: harmonise_source(t, s, years) for s in series.LEVEL6_PRECEDENCE if s in sources
-    }
+    frames = {s: level6[s] for s in series.LEVEL6_PRECEDENCE if s in level6}
     presence = {
         s: harmonize.source_detail(_in_years(t.raw(s), years), s) for s in frames
     }
@@ -305,10 +328,10 @@ def historic_series_job(
 
     With ``years`` only those years are rebuilt, other years stay as stored.
     ``sources`` limits the build to some of the raw sources. Returns the
-    written series read back.
+    written series read back. ``resumable_series_job`` runs it in steps.
     """
-    build_headings(spark, tables_root, out, years, sources)
-    build_level6(spark, tables_root, out, years, sources)
+    level6 = build_headings(spark, tables_root, out, years, sources)
+    build_level6(spark, tables_root, out, level6, years)
     consolidate_job(spark, out, years)
     return read_series(spark, out)
 
@@ -375,30 +398,68 @@ def mark_complete(spark: SparkSession, out: str, years: Iterable[int], run: str)
     )
 
 
-def resumable_level4_build(
+def build_missing_years(
     spark: SparkSession,
-    tables_root: str,
     out: str,
     years: Sequence[int],
+    build: Callable[[list[int]], object],
     batch_size: int | None = None,
     run: str = "run",
 ) -> list[int]:
-    """Build the level-4 series year batch by year batch, recording completed years.
+    """Call ``build`` for batches of the years not yet complete, recording each batch.
 
-    Years already recorded are skipped; a year written only in part by an
-    earlier, stopped run is rebuilt from scratch (its partitions are
-    replaced whole). Returns the years built by this call.
+    A year written only in part by an earlier, stopped run is not recorded, so
+    it is built again; ``build`` must replace its years whole. Returns the
+    years built by this call.
     """
     done = completed_years(spark, out)
     todo = [y for y in years if y not in done]
     size = batch_size or len(todo) or 1
     for i in range(0, len(todo), size):
         batch = todo[i : i + size]
-        refresh_level4(spark, tables_root, out, batch)
+        build(batch)
         mark_complete(spark, out, batch, run)
     return todo
 
 
+def resumable_series_job(
+    spark: SparkSession,
+    tables_root: str,
+    out: str,
+    years: Sequence[int],
+    batch_size: int | None = None,
+    run: str = "run",
+) -> list[int]:
+    """``historic_series_job`` over the years that no earlier run completed."""
+    return build_missing_years(
+        spark,
+        out,
+        years,
+        lambda batch: historic_series_job(spark, tables_root, out, batch),
+        batch_size,
+        run,
+    )
+
+
+def resumable_level4_build(
+    spark: SparkSession,
+    tables_root: str,
+    out: str,
+    years: Sequence[int],
+    batch_size: int | None = None,
+    run: str = "run",
+) -> list[int]:
+    """``refresh_level4`` over the years that no earlier run completed."""
+    return build_missing_years(
+        spark,
+        out,
+        years,
+        lambda batch: refresh_level4(spark, tables_root, out, batch),
+        batch_size,
+        run,
+    )
+
+
 # ---------------------------------------------------------------- merge
 
 
@@ -413,21 +474,14 @@ def merge_series(
 
     Cells of the batch replace stored ones with the same key, new cells are
     inserted and stored cells of ``batch_years`` missing from the batch are
-    deleted. Only partitions of ``batch_years`` are rewritten, so merging the
-    same batch twice gives the same table.
+    deleted. Since the batch holds all cells of its years, that is the same as
+    replacing those years' partitions, and no stored row has to be joined.
+    Merging the same batch twice gives the same table. ``batch`` must not be
+    computed from the stored series.
     """
-    stored = read_series(spark, out, level).where(F.col("year").isin(list(batch_years)))
-    kept = stored.join(batch.select(*schemas.CELL_KEY), schemas.CELL_KEY, "left_semi")
-    updated = kept.select(*schemas.CELL_KEY).join(batch, schemas.CELL_KEY, "inner")
-    inserted = batch.join(stored.select(*schemas.CELL_KEY), schemas.CELL_KEY, "left_anti")
-    merged = updated.unionByName(inserted).select(*schemas.FACT_COLUMNS)
-    shared_dir(spark)
-    # The merged years are materialised before their partitions are replaced,
-    # since they are computed from the partitions being overwritten.
-    staged = merged.checkpoint(eager=True)
     publish(
         spark,
-        staged,
+        batch.select(*schemas.FACT_COLUMNS),
         f"{out}/series",
         SERIES_LAYOUT,
         schemas.TRADE,

@@ -26,6 +26,9 @@ from tradeweave.operators.flows import FLOWS, net_value
 SERIES_CELL = schemas.CELL_KEY
 BILATERAL_CELL = schemas.BILATERAL_KEY
 
+STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def read_trade_stream(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
     """Records as a file stream from a folder of Parquet files, or from one file.
@@ -63,9 +66,15 @@ def latest_versions(spark: SparkSession, out: str, key, columns) -> DataFrame:
     return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in columns])
 
 
-def _run(query_builder, checkpoint: str) -> None:
-    query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
+    """Process all that has arrived, with state on disk instead of in executor memory."""
+    before = spark.conf.get(STATE_STORE)
+    spark.conf.set(STATE_STORE, ROCKSDB)
+    try:
+        query = query_builder.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+    finally:
+        spark.conf.set(STATE_STORE, before)
 
 
 def heading_sums_stream(
@@ -80,7 +89,7 @@ def heading_sums_stream(
         "partner_iso",
         heading("commodity_code").alias("commodity_code"),
     ).agg(F.coalesce(F.sum("trade_value_usd"), F.lit(0.0)).alias("trade_value_usd"))
-    _run(sums.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
+    _run(spark, sums.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
 
 
 def read_heading_sums(spark: SparkSession, out: str) -> DataFrame:
@@ -108,7 +117,7 @@ def bilateral_stream(
         F.coalesce(net_value("export"), F.lit(0.0)).alias("trade_value_usd_exp"),
         F.coalesce(net_value("import"), F.lit(0.0)).alias("trade_value_usd_imp"),
     )
-    _run(table.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
+    _run(spark, table.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
 
 
 def read_bilateral(spark: SparkSession, out: str) -> DataFrame:
@@ -139,7 +148,7 @@ def dedup_stream(
     # Adding zero turns -0.0 into 0.0, which the state would keep apart.
     stream = stream.withColumn("trade_value_usd", F.col("trade_value_usd") + F.lit(0.0))
     distinct = stream.dropDuplicates(["source", *schemas.FACT_COLUMNS])
-    _run(distinct.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
+    _run(spark, distinct.writeStream.outputMode("append").format("parquet").option("path", out), checkpoint)
 
 
 def read_dedup(spark: SparkSession, out: str) -> DataFrame:
