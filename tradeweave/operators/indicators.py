@@ -206,8 +206,14 @@ def product_diversity(yrc: DataFrame) -> DataFrame:
 
 def rca(yrc: DataFrame) -> DataFrame:
     """Balassa index ``(x / x_r) / (x_p / x_all)`` per reporter, heading and year."""
-    # All branches share this filter, so they can share one scan and shuffle.
-    x = yrc.dropna(subset=["year", "reporter_iso", "commodity_code"]).select(
+    # The joins need these conditions; stated here, they are the same in all branches,
+    # which then share one scan and shuffle.
+    has_keys = (
+        F.col("year").isNotNull()
+        & F.col("reporter_iso").isNotNull()
+        & F.col("commodity_code").isNotNull()
+    )
+    x = yrc.where(has_keys).select(
         "year", "reporter_iso", "commodity_code", F.col("trade_value_usd_exp").alias("x")
     )
     by_reporter = x.groupBy("year", "reporter_iso").agg(F.sum("x").alias("x_r"))
