@@ -17,6 +17,12 @@ from pyspark.sql import types as T
 
 DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
 SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
+# On a local disk, a checksum file beside each data file takes a third of the time of a
+# write with many small folders. Other file systems ignore these options.
+NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def write_partitioned(
@@ -42,6 +48,7 @@ def write_partitioned(
         (
             df.hint("rebalance", *partition_cols)
             .write.mode(mode)
+            .options(**NO_CHECKSUM_FILES)
             .option("partitionOverwriteMode", overwrite)
             .option("maxRecordsPerFile", max_records_per_file)
             .partitionBy(*partition_cols)
