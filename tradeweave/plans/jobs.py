@@ -5,7 +5,8 @@ Layout below an output folder ``out``:
 - ``out/series``: the historic series, partitioned by aggregate_level,
   trade_flow, year and reporter_iso; level 6 by winning source, level 4 as
   the maximum over sources.
-- ``out/headings/<source>``: each source's level-4 heading table, same layout.
+- ``out/headings/<source>``: each source's level-4 heading table. It is only read
+  whole or by year, so by default reporters get no folders of their own.
 - ``out/mapping_report``: rows and value sent to the unmapped code.
 - ``out/progress``: years whose build is complete (one row per year and run),
   used to resume a stopped build.
@@ -41,6 +42,7 @@ from tradeweave.sources import (
 )
 
 SERIES_LAYOUT = schemas.SERIES_PARTITIONS
+HEADING_LAYOUT = ["aggregate_level", "trade_flow", "year"]
 
 TABLE_SCHEMAS = {
     "yrpc": schemas.BILATERAL,
@@ -198,13 +200,17 @@ def write_heading_table(
     level6: DataFrame,
     report: DataFrame | None = None,
     years: Sequence[int] | None = None,
+    layout: Sequence[str] = HEADING_LAYOUT,
 ) -> None:
-    """Write one source's level-4 heading table and, if given, its mapping report."""
+    """Write one source's level-4 heading table and, if given, its mapping report.
+
+    A stored heading table must be written with the same ``layout`` each time.
+    """
     publish(
         spark,
         harmonize.rollup_codes(level6),
         f"{out}/headings/{source}",
-        SERIES_LAYOUT,
+        layout,
         schemas.TRADE,
         years,
     )
@@ -226,6 +232,7 @@ def sitc_to_hs92_job(
     out: str,
     source: str = "sitc1",
     years: Sequence[int] | None = None,
+    heading_layout: Sequence[str] = HEADING_LAYOUT,
 ) -> DataFrame:
     """Harmonise one SITC source for a list of years.
 
@@ -240,7 +247,7 @@ def sitc_to_hs92_job(
     path = f"{out}/series"
     overwrite = "dynamic" if path_exists(spark, path) else "static"
     write_partitioned(level6, path, SERIES_LAYOUT, overwrite=overwrite)
-    write_heading_table(spark, out, source, level6, report, years)
+    write_heading_table(spark, out, source, level6, report, years, heading_layout)
     return report
 
 

@@ -467,7 +467,8 @@ def historic_series(spark: SparkSession, root: str) -> DataFrame:
 def sitc1_harmonisation(spark: SparkSession, root: str) -> DataFrame:
     """Run the SITC Rev.1 harmonisation for 1962-2020; both written levels read back."""
     out = run_dir(spark, "sitc1-harmonisation")
-    jobs.sitc_to_hs92_job(spark, root, out, "sitc1", list(range(1962, 2021)))
+    years = list(range(1962, 2021))
+    jobs.sitc_to_hs92_job(spark, root, out, "sitc1", years, heading_layout=jobs.SERIES_LAYOUT)
     level6 = jobs.read_series(spark, out, 6)
     level4 = read_partitioned(spark, f"{out}/headings/sitc1", schemas.TRADE)
     return level6.unionByName(level4)
