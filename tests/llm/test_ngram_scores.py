@@ -46,6 +46,24 @@ def test_filter_reads_levels_back(spark):
     assert (level >= true).all() and (level == true).mean() > 0.95
 
 
+def test_filter_grows_with_its_grams(spark):
+    known, unknown = np.random.default_rng(3).integers(0, 2**63, (2, 50_000))
+    counts = spark.createDataFrame([(int(g), 1) for g in known], "gram long, n long")
+    bloom = build_filter(counts, 1 << 17, segments=4)
+    assert (bloom.levels(known.view(np.uint64)) >= 1).all()
+    assert (bloom.levels(unknown.view(np.uint64)) > 0).mean() < 0.02
+    assert (build_filter(counts, 1 << 14, segments=4).levels(counts).count()) == 50_000
+
+
+def test_joined_filter_gives_the_same_scores(spark, tmp_path):
+    docs = frame(spark, [*TEXTS, "unknown words a"])
+    scores = []
+    for name, most in (("joined", 1), ("sent", 1 << 16)):
+        model = fit_ngram_model(docs.where("doc_id < 7"), str(tmp_path / name), filter_bytes=most, head_size=2)
+        scores.append(sorted(model.score(docs, str(tmp_path / f"{name}-scores")).collect()))
+    assert scores[0] == scores[1] and len(scores[0]) == 8
+
+
 def test_empty_table(spark, tmp_path):
     docs = frame(spark, [])
     model = fit_ngram_model(docs, str(tmp_path / "m"), filter_bytes=1 << 16)

@@ -3,8 +3,9 @@
 The filter holds every n-gram of the training texts with its count on a
 logarithmic scale: an n-gram of level 3 is stored as three entries, so asking
 for levels 1, 2, 3, ... until one is missing reads its count back. The filter
-has a fixed size, which makes it safe to broadcast: more n-grams raise the rate
-of false hits, never the memory. It is built in segments, each by one task.
+is built in segments, each by one task and as large as its entries need for a
+fixed rate of false hits. A filter of moderate size is broadcast; a larger one
+stays a table of segments, and the n-grams that are asked for are sent to them.
 
 A word's probability mixes its share of all words with its share after the
 word before it; both come from such probes. Exact counts of the most frequent
@@ -14,16 +15,18 @@ words through a join.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeweave.llm.words import mix, word_hashes
+from tradeweave.session import run_dir
 
 #: Stands for the end of a text; no word has this hash but by chance.
 END = np.uint64(0x9E3779B97F4A7C15)
@@ -31,6 +34,12 @@ END = np.uint64(0x9E3779B97F4A7C15)
 BASE_EXTRA = 0.1
 #: Grams that a task gathers before it adds equal ones up.
 FLUSH_GRAMS = 4_000_000
+#: Share of missing entries that a filter takes for stored ones.
+FALSE_HITS = 0.01
+#: No 64-bit count has a higher level.
+TOP_LEVEL = 64
+#: Training tokens for each segment of a large filter, which bounds what its task holds.
+SEGMENT_TOKENS = 1 << 20
 
 
 #: Texts that are hashed together.
@@ -50,8 +59,8 @@ def pairs(tokens: np.ndarray) -> np.ndarray:
 
 
 def added_up(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct grams and their counts."""
-    grams = np.sort(grams)
+    """Distinct grams and their counts; sorts ``grams`` in place."""
+    grams.sort()
     first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
     return grams[first], np.diff(np.append(first, len(grams)))
 
@@ -72,9 +81,8 @@ def gram_counts(docs: DataFrame, order: int) -> DataFrame:
             )
 
         for batch in batches:
-            texts = batch.column(0).to_pylist()
-            for at in range(0, len(texts), CHUNK):
-                tokens, _ = token_hashes(texts[at : at + CHUNK])
+            for at in range(0, len(batch), CHUNK):
+                tokens, _ = token_hashes(batch.column(0).slice(at, CHUNK).to_pylist())
                 held.append(tokens if order == 1 else pairs(tokens))
                 size += len(tokens)
                 if size >= FLUSH_GRAMS:
@@ -88,9 +96,13 @@ def gram_counts(docs: DataFrame, order: int) -> DataFrame:
 
 @dataclass
 class BloomCounts:
-    """A log-frequency Bloom filter over 64-bit grams, in equal segments."""
+    """A log-frequency Bloom filter over 64-bit grams, in segments.
 
-    bits: np.ndarray  # one row of bytes per segment
+    A gram's last bits name its segment, so their number is a power of two.
+    """
+
+    bits: np.ndarray  # the bytes of all segments, none of them empty
+    starts: np.ndarray  # where each segment starts, and the end
     probes: int = 4
 
     @staticmethod
@@ -110,70 +122,130 @@ class BloomCounts:
         return mix(grams + np.uint64(level)) | np.uint64(1)
 
     @staticmethod
-    def places(grams: np.ndarray, steps: np.ndarray, probe: int, n_bits: int) -> np.ndarray:
-        """The bit of a segment of ``n_bits``, a power of two, that a probe looks at."""
+    def places(grams: np.ndarray, steps: np.ndarray, probe: int, n_bits: np.ndarray | np.uint64) -> np.ndarray:
+        """The bit of a segment of ``n_bits``, fewer than 2 ** 32, that a probe looks at."""
         place = (grams ^ (steps >> np.uint64(7))) + np.uint64(probe) * steps
-        return (place >> np.uint64(20)) & np.uint64(n_bits - 1)
+        return (place >> np.uint64(32)) * n_bits >> np.uint64(32)
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Levels read back by asking for one after another."""
-        n_segments, n_bytes = self.bits.shape
-        flat = self.bits.reshape(-1)
         found = np.zeros(len(grams), dtype=np.int64)
-        first = (grams & np.uint64(n_segments - 1)) * np.uint64(n_bytes)
+        segment = grams & np.uint64(len(self.starts) - 2)
+        first, n_bits = self.starts[segment], (np.diff(self.starts) * np.uint64(8))[segment]
         rows, level = np.arange(len(grams)), 1
-        while len(rows):
+        while len(rows) and level <= TOP_LEVEL:
             steps = self.steps(grams, level)
             for probe in range(self.probes):
-                place = self.places(grams, steps, probe, 8 * n_bytes)
-                byte = flat[first + (place >> np.uint64(3))]
+                place = self.places(grams, steps, probe, n_bits)
+                byte = self.bits[first + (place >> np.uint64(3))]
                 hit = (byte >> (place & np.uint64(7)).astype(np.uint8) & 1).view(bool)
-                rows, grams, steps, first = rows[hit], grams[hit], steps[hit], first[hit]
+                rows, grams, steps, first, n_bits = rows[hit], grams[hit], steps[hit], first[hit], n_bits[hit]
             found[rows] = level
             level += 1
         return found
 
 
-def build_filter(counts: DataFrame, filter_bytes: int, probes: int = 4, segments: int = 256) -> BloomCounts:
+def unsigned_values(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
+    return column.to_numpy().view(np.uint64)
+
+
+@dataclass
+class FilterTable:
+    """The segments of a filter that is too large to broadcast: ``segment``, ``size``, ``bits``."""
+
+    table: DataFrame
+    segments: int
+    probes: int
+
+    def levels(self, grams: DataFrame) -> DataFrame:
+        """``gram`` and ``level`` of those of the distinct ``grams.gram`` that the filter has."""
+        probes = self.probes
+
+        def look_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
+            level = np.zeros(len(asked), dtype=np.int64)
+            if len(asked) and len(stored):
+                bits = np.frombuffer(stored["bits"][0].as_py(), dtype=np.uint8)
+                own = BloomCounts(bits, np.array([0, len(bits)], dtype=np.uint64), probes)
+                level = own.levels(unsigned_values(asked["gram"]))
+            return pa.table({"gram": asked["gram"], "level": level}).filter(pa.array(level > 0))
+
+        asked = grams.select("gram", segment_of(self.segments).alias("segment")).groupBy("segment")
+        return asked.cogroup(self.table.groupBy("segment")).applyInArrow(look_up, "gram long, level long")
+
+
+def segment_of(segments: int) -> Column:
+    return F.col("gram").bitwiseAND(F.lit(segments - 1))
+
+
+def build_filter(
+    counts: DataFrame, filter_bytes: int, probes: int = 4, segments: int = 256, path: str | None = None
+) -> BloomCounts | FilterTable:
     """Store all grams of ``counts`` (``gram``, ``n``; a gram may have many rows) in a filter.
 
-    A gram's last bits name its segment; ``segments`` and ``filter_bytes`` are powers of two. All rows of a
-    segment meet in one task, which adds them up and returns the segment's bits; together
-    the segments have ``filter_bytes``, which is all that reaches the driver.
+    All rows of a segment meet in one task, which adds them up and makes the segment as
+    large as ``FALSE_HITS`` asks for. ``segments`` is a power of two. The segments are
+    written to ``path``, by default a new folder below the shared one; if they have at
+    most ``filter_bytes`` together, they are also gathered for a broadcast.
     """
-    n_bytes = filter_bytes // segments
+    spark, path = counts.sparkSession, path or run_dir(counts.sparkSession, "ngram-filter")
+    entry_bits = -probes / math.log(1 - FALSE_HITS ** (1 / probes))
+
+    def fill(rows: pa.Table) -> pa.Table:
+        grams, n = unsigned_values(rows["gram"]), rows["n"].to_numpy()
+        order = np.argsort(grams)
+        grams, n = grams[order], n[order]
+        first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
+        grams, level = grams[first], BloomCounts.level(np.add.reduceat(n, first))
+        n_bits = 8 * math.ceil(int(level.sum()) * entry_bits / 8)
+        bits, k = np.zeros(n_bits, dtype=bool), 1
+        while len(grams):
+            steps = BloomCounts.steps(grams, k)
+            for probe in range(probes):
+                bits[BloomCounts.places(grams, steps, probe, np.uint64(n_bits))] = True
+            k += 1
+            grams, level = grams[level >= k], level[level >= k]
+        packed = np.packbits(bits, bitorder="little").tobytes()
+        return pa.table({"segment": rows["segment"][:1], "size": [len(packed)], "bits": pa.array([packed], pa.binary())})
+
+    counts.select("gram", "n", segment_of(segments).alias("segment")).groupBy("segment").applyInArrow(
+        fill, "segment long, size long, bits binary"
+    ).write.parquet(path)
+    table = spark.read.parquet(path)
+    if (table.agg(F.sum("size")).first()[0] or 0) > filter_bytes:
+        return FilterTable(table, segments, probes)
+    # A segment without grams is a byte without bits.
+    sizes = np.ones(segments, dtype=np.int64)
+    for row in table.select("segment", "size").collect():
+        sizes[row["segment"]] = row["size"]
+    starts = np.concatenate([[0], np.cumsum(sizes)])
+    bits = np.zeros(starts[-1], dtype=np.uint8)
+    for row in table.select("segment", "bits").toLocalIterator():
+        bits[starts[row["segment"]] : starts[row["segment"] + 1]] = np.frombuffer(row["bits"], dtype=np.uint8)
+    return BloomCounts(bits, starts.astype(np.uint64), probes)
+
+
+def asked_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``row`` and ``gram`` of all that the score of each text looks up in a filter."""
+    for batch in batches:
+        for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+            tokens, _ = token_hashes([text])
+            grams = np.unique(np.concatenate([mix(tokens), pairs(tokens)])).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), row)), pa.array(grams)], names=["row", "gram"])
 
-    def fill(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        bits, seen = np.zeros(segments * n_bytes, dtype=np.uint8), np.zeros(segments, dtype=bool)
-        for batch in batches:
-            grams = batch.column(0).to_numpy(zero_copy_only=False).view(np.uint64)
-            level = BloomCounts.level(batch.column(1).to_numpy(zero_copy_only=False))
-            seen[grams & np.uint64(segments - 1)] = True
-            k = 1
-            while len(grams):
-                first = (grams & np.uint64(segments - 1)) * np.uint64(n_bytes)
-                steps = BloomCounts.steps(grams, k)
-                for probe in range(probes):
-                    place = BloomCounts.places(grams, steps, probe, 8 * n_bytes)
-                    at, bit = first + (place >> np.uint64(3)), place & np.uint64(7)
-                    for b in range(8):
-                        bits[at[bit == b]] |= np.uint8(1 << b)
-                k += 1
-                grams, level = grams[level >= k], level[level >= k]
-        for segment in np.flatnonzero(seen):
-            own = bits[segment * n_bytes : (segment + 1) * n_bytes]
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([segment], pa.int64()), pa.array([own.tobytes()], pa.binary())], names=["segment", "bits"]
-            )
 
-    segment = F.col("gram").bitwiseAND(F.lit(segments - 1))
-    summed = (
-        counts.withColumn("segment", segment).repartition("segment").groupBy("segment", "gram").agg(F.sum("n").alias("n"))
-    )
-    bits = np.zeros((segments, n_bytes), dtype=np.uint8)
-    for row in summed.select("gram", "n").mapInArrow(fill, "segment long, bits binary").collect():
-        bits[row["segment"]] = np.frombuffer(row["bits"], dtype=np.uint8)
-    return BloomCounts(bits, probes)
+def listed_levels(lists: pa.ListArray) -> Callable[[np.ndarray], np.ndarray]:
+    """Looks levels up in lists of ``gram`` and ``level``; grams that they lack have level 0."""
+    grams, levels = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
+    grams, first = np.unique(grams.view(np.uint64), return_index=True)
+    levels = levels[first]
+
+    def look_up(asked: np.ndarray) -> np.ndarray:
+        if not len(grams):
+            return np.zeros(len(asked), dtype=np.int64)
+        place = np.minimum(np.searchsorted(grams, asked), len(grams) - 1)
+        return np.where(grams[place] == asked, levels[place], 0)
+
+    return look_up
 
 
 @dataclass
@@ -186,9 +258,19 @@ class NgramModel:
     distinct_tokens: int
     head_grams: np.ndarray
     head_counts: np.ndarray
-    filter: BloomCounts
+    filter: BloomCounts | FilterTable
     pair_weight: float
 
+    def with_levels(self, docs: DataFrame, work_dir: str) -> DataFrame:
+        """``docs`` with ``known``, the levels of each text's grams from the filter's table."""
+        docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work_dir}/texts")
+        texts = self.spark.read.parquet(f"{work_dir}/texts")
+        asked = texts.select("row", "text").mapInArrow(asked_grams, "row long, gram long")
+        # Each gram is looked up once; Spark splits the join where a gram is in very many texts.
+        levels = self.filter.levels(asked.select("gram").distinct())
+        known = asked.join(levels, "gram").groupBy("row").agg(F.collect_list(F.struct("gram", "level")).alias("known"))
+        return texts.join(known, "row", "left").select("doc_id", "text", "known")
+
     def score(self, docs: DataFrame, work_dir: str) -> DataFrame:
         """Scores of whole texts, one row per document.
 
@@ -197,8 +279,12 @@ class NgramModel:
         exact smoothed word counts; ``score``, the model's log10 probability. NULL and
         empty texts have one token, the end. Repeated rows are scored row by row.
         """
+        docs = docs.select(F.col("doc_id").cast("long"), "text")
+        bloom = self.filter if isinstance(self.filter, BloomCounts) else None
+        if bloom is None:
+            docs = self.with_levels(docs, work_dir)
         spark, shared = self.spark, self.spark.sparkContext.broadcast(
-            (self.head_grams, self.head_counts, self.filter, self.train_tokens, self.distinct_tokens)
+            (self.head_grams, self.head_counts, bloom, self.train_tokens, self.distinct_tokens)
         )
         weight = self.pair_weight
 
@@ -206,20 +292,20 @@ class NgramModel:
             head, head_n, bloom, total, distinct = shared.value
             mass = total + BASE_EXTRA * (distinct + 1)
             for batch in batches:
-                ids, texts = batch.column(0), batch.column(1).to_pylist()
-                for at in range(0, len(texts), CHUNK):
-                    tokens, bounds = token_hashes(texts[at : at + CHUNK])
+                for at in range(0, len(batch), CHUNK):
+                    levels = bloom.levels if bloom else listed_levels(batch.column(2).slice(at, CHUNK))
+                    tokens, bounds = token_hashes(batch.column(1).slice(at, CHUNK).to_pylist())
                     starts, ends = bounds[:-1], bounds[1:]
                     grams, own = np.unique(tokens, return_inverse=True)
                     place = np.minimum(np.searchsorted(head, grams), max(len(head) - 1, 0))
                     in_head = head[place] == grams if len(head) else np.zeros(len(grams), dtype=bool)
                     exact = np.where(in_head, head_n[place] if len(head) else 0, 0)
                     about = exact.astype(np.float64)
-                    about[~in_head] = bloom.count(bloom.levels(mix(grams[~in_head])))
+                    about[~in_head] = BloomCounts.count(levels(mix(grams[~in_head])))
                     n = about[own]
                     before = np.roll(n, 1)
                     before[starts] = about[np.searchsorted(grams, END)]
-                    joint = bloom.count(bloom.levels(pairs(tokens)))
+                    joint = BloomCounts.count(levels(pairs(tokens)))
                     alone = (n + BASE_EXTRA) / mass
                     after = np.minimum(joint / np.maximum(before, 1), 1)
                     score = np.add.reduceat(np.log10((1 - weight) * alone + weight * after), starts)
@@ -229,7 +315,7 @@ class NgramModel:
                     gaps = np.concatenate([[0], np.cumsum(np.add.reduceat(missing.astype(np.int64), starts))])
                     yield pa.RecordBatch.from_arrays(
                         [
-                            ids.slice(at, len(starts)),
+                            batch.column(0).slice(at, CHUNK),
                             pa.array(ends - starts),
                             pa.array(np.add.reduceat(known.astype(np.int64), starts)),
                             pa.array(np.add.reduceat(base, starts)),
@@ -240,7 +326,7 @@ class NgramModel:
                     )
 
         schema = "doc_id long, n_tokens long, head_known long, head_score double, score double, rest array<long>"
-        docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(score, schema).withColumn(
+        docs.mapInArrow(score, schema).withColumn(
             "row", F.monotonically_increasing_id()
         ).write.parquet(f"{work_dir}/scores")
         scores = spark.read.parquet(f"{work_dir}/scores")
@@ -270,15 +356,16 @@ class NgramModel:
 def fit_ngram_model(
     docs: DataFrame,
     work_dir: str,
-    filter_bytes: int = 64 << 20,
+    filter_bytes: int = 96 << 20,
     head_size: int = 1 << 17,
     pair_weight: float = 0.15,
 ) -> NgramModel:
     """Count words and word pairs of all ``docs.text`` and build the model.
 
     ``head_size`` bounds the exact word counts that are broadcast; the others are
-    read from the filter, or joined where they must be exact. Counts are kept below
-    ``work_dir``. An empty table gives a model that knows no word.
+    read from the filter, or joined where they must be exact. A filter of more than
+    ``filter_bytes`` is not broadcast but joined, with the same scores. Counts and filter
+    are kept below ``work_dir``. An empty table gives a model that knows no word.
     """
     spark, path = docs.sparkSession, f"{work_dir}/words"
     gram_counts(docs, 1).groupBy("gram").agg(F.sum("n").alias("n")).write.parquet(path)
@@ -289,6 +376,7 @@ def fit_ngram_model(
     # Words are stored under a mixed hash, apart from the pairs.
     stored = words.select("gram", "n").mapInArrow(remixed, "gram long, n long")
     counts = gram_counts(docs, 2).unionByName(stored)
+    segments = max(256, 1 << (int(total) // SEGMENT_TOKENS).bit_length())
     return NgramModel(
         spark,
         path,
@@ -296,7 +384,7 @@ def fit_ngram_model(
         int(distinct),
         head["gram"].to_numpy(np.int64).view(np.uint64),
         head["n"].to_numpy(np.int64),
-        build_filter(counts, filter_bytes),
+        build_filter(counts, filter_bytes, segments=segments, path=f"{work_dir}/filter"),
         pair_weight,
     )
 
