@@ -70,12 +70,14 @@ def test_changed_questions_are_leaks(spark, tmp_path):
     item = "Yesterday morning Anna bought 12 apples and gave 12 pears to her brother Tom at noon"
     texts = [
         "before. " + item.replace("12", "7").replace("Anna", "Eve") + ". after", "so " + item.replace("12", "7", 1), item.upper(),
-        "nothing of the kind", None, "",
+        "nothing of the kind", None, "", item.lower(),
+        item.replace("12", "7", 1).replace("12", "9").replace("Anna", "Eve").replace("Tom", "Bob"),
     ]
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
-    out = template_leaks(frame(spark, texts), benchmark, str(tmp_path / "l"), min_coverage=0.7).collect()
+    out = template_leaks(frame(spark, texts), benchmark, str(tmp_path / "l")).collect()
     found = {r["doc_id"]: r["leaked"] for r in out if r["item_id"] == 1}
-    assert found[0] and not found[1] and not {3, 4, 5} & set(found)
+    # One changed value leaves a copy; values changed without a pattern make another question.
+    assert found == {0: True, 1: True, 2: True, 6: True, 7: False}
 
 
 def test_licence_notices(spark):

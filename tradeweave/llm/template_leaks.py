@@ -2,9 +2,11 @@
 
 Texts are reduced to templates: numbers, units and names become typed placeholders,
 case and punctuation go. Windows of template words are hashed and joined with those of
-the benchmark. Where enough of an item's windows occur in a document, the values behind
-the placeholders are lined up: the item is leaked if each of its values was replaced by
-one and the same value throughout, as a re-parameterised copy does.
+the benchmark. Windows with names are also hashed with the names as plain words, since
+a copy in another case shows other words as names. Where enough of an item's windows
+occur in a document, the values behind the placeholders are lined up: the item is leaked
+if most values are unchanged, or if each was replaced by one and the same value
+throughout, as a re-parameterised copy does.
 """
 
 from __future__ import annotations
@@ -13,6 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 NUMBER, UNIT, NAME = "⟨number⟩", "⟨unit⟩", "⟨name⟩"
+#: Stand around names until those become placeholders or plain words.
+OPEN, CLOSE = "\ue000", "\ue001"
 #: Units that are placeholders when they follow a number.
 UNITS = (
     "mm cm m km in ft yd mi mg g kg t oz lb ml cl l gal s sec min h hr hrs ms day days hour hours minute minutes"
@@ -26,38 +30,57 @@ def single_spaced(text: Column) -> Column:
     return F.trim(F.regexp_replace(F.coalesce(text, F.lit("")), r"[\s\x0B]+", " "))
 
 
-def template(text: Column) -> Column:
-    """The template of a single-spaced text, with as many space-separated words.
+def marked_template(text: Column) -> Column:
+    """The template of a single-spaced text with its names in marks, with as many space-separated words.
 
     A name is a capitalised word that does not start a sentence.
     """
-    out = F.regexp_replace(text, r"(?<=[^ .!?:;\"*#%&$|] )\p{Lu}\p{L}*+", NAME)
+    out = F.regexp_replace(text, r"(?<=[^ .!?:;\"*#%&$|] )\p{Lu}\p{L}*+", f"{OPEN}$0{CLOSE}")
     out = F.regexp_replace(F.lower(out), r"(?<![\p{L}\d])\d++(?:[.,:/]\d++)*+", NUMBER)
-    out = F.regexp_replace(out, rf"(?<={NUMBER} ?)(?:{'|'.join(UNITS)})(?!\p{{L}})", UNIT)
-    return F.regexp_replace(out, r"[^\p{L}\d ⟨⟩]++", "")
+    out = F.regexp_replace(out, rf"(?<={NUMBER} ?){OPEN}?(?:{'|'.join(UNITS)}){CLOSE}?(?!\p{{L}})", UNIT)
+    return F.regexp_replace(out, rf"[^\p{{L}}\d ⟨⟩{OPEN}{CLOSE}]++", "")
+
+
+def named(marked: Column) -> Column:
+    """A marked template with placeholders for its names."""
+    return F.regexp_replace(marked, f"{OPEN}[^{CLOSE} ]*+{CLOSE}", NAME)
 
 
 def template_windows(texts: DataFrame, id_column: str, width: int) -> DataFrame:
-    """``id_column``, ``place`` and ``hash`` of every window of ``width`` template words."""
-    words = texts.select(id_column, F.split(template(single_spaced(F.col("text"))), " ").alias("words"))
+    """``id_column``, ``place`` and ``hash`` of every window of ``width`` template words.
+
+    Every place has two rows: one with placeholders for names, one with the names as plain words.
+    """
+    marked = texts.select(id_column, marked_template(single_spaced(F.col("text"))).alias("marked"))
+    words = marked.select(
+        id_column,
+        F.split(named(F.col("marked")), " ").alias("words"),
+        F.split(F.translate("marked", OPEN + CLOSE, ""), " ").alias("plain"),
+    )
     last = F.size("words") - width
-    hashes = F.when(
-        last >= 0,
-        F.transform(
+
+    def hashes(column: str) -> Column:
+        return F.transform(
             F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-            lambda i: F.xxhash64(*(F.get(F.col("words"), i + k) for k in range(width))),
-        ),
+            lambda i: F.xxhash64(*(F.get(F.col(column), i + k) for k in range(width))),
+        )
+
+    windows = words.select(
+        id_column,
+        (last + 1).alias("places"),
+        F.when(last >= 0, F.concat(hashes("words"), hashes("plain"))).alias("hashes"),
     )
-    windows = words.select(id_column, hashes.alias("hashes"))
     # The outer form keeps the optimizer from computing the array once more for a filter on its size.
-    return windows.select(id_column, F.posexplode_outer("hashes").alias("place", "hash"))
+    return windows.select(id_column, "places", F.posexplode_outer("hashes").alias("at", "hash")).select(
+        id_column, F.when(F.col("places") > 0, F.col("at") % F.col("places")).alias("place"), "hash"
+    )
 
 
 def slot_values(texts: DataFrame, id_column: str) -> DataFrame:
     """``id_column``, ``place``, ``slot`` (its type) and ``value`` of every placeholder."""
     raw = single_spaced(F.col("text"))
     words = texts.select(
-        id_column, F.arrays_zip(F.split(template(raw), " ").alias("slot"), F.split(raw, " ").alias("value")).alias("w")
+        id_column, F.arrays_zip(F.split(named(marked_template(raw)), " ").alias("slot"), F.split(raw, " ").alias("value")).alias("w")
     )
     value = F.lower(F.regexp_replace("word.value", r"^[^\p{L}\d]+|[^\p{L}\d]+$", ""))
     return (
@@ -81,7 +104,7 @@ def template_leaks(
     Columns: ``coverage``, the share of the item's template windows that the document
     has; ``n_slots``, placeholders lined up; ``n_changed``, those with another value
     than the item's; ``consistent``, whether some occurrence replaces equal values by
-    equal values; ``leaked``, true if so. Only pairs that reach ``min_coverage`` are
+    equal values; ``leaked``, true if so or if some occurrence keeps most values. Only pairs that reach ``min_coverage`` are
     returned. NULL and empty texts, and items of fewer than ``width`` words, have no
     windows and match nothing. Rows that repeat an id count as one text.
 
@@ -133,16 +156,19 @@ def template_leaks(
     by_occurrence = by_value.groupBy("doc_id", "item_id", "shift").agg(
         F.sum("n_slots").alias("n_slots"), F.sum("n_changed").alias("n_changed"), F.min("same").alias("same")
     )
-    slots = by_occurrence.groupBy("doc_id", "item_id").agg(
-        F.max("n_slots").alias("n_slots"), F.min("n_changed").alias("n_changed"), F.max("same").alias("same")
+    kept = F.col("same") | (2 * F.col("n_changed") < F.col("n_slots"))
+    slots = by_occurrence.withColumn("kept", kept).groupBy("doc_id", "item_id").agg(
+        F.max("n_slots").alias("n_slots"),
+        F.min("n_changed").alias("n_changed"),
+        F.max("same").alias("same"),
+        F.max("kept").alias("kept"),
     )
-    consistent = F.coalesce("same", F.lit(True))
     return covered.join(slots, ["doc_id", "item_id"], "left").select(
         "doc_id",
         "item_id",
         "coverage",
         F.coalesce("n_slots", F.lit(0)).alias("n_slots"),
         F.coalesce("n_changed", F.lit(0)).alias("n_changed"),
-        consistent.alias("consistent"),
-        consistent.alias("leaked"),
+        F.coalesce("same", F.lit(True)).alias("consistent"),
+        F.coalesce("kept", F.lit(True)).alias("leaked"),
     )
