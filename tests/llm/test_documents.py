@@ -7,7 +7,7 @@ from tokenizers import Tokenizer
 
 from tradeweave.llm.hash_index import exact_copies
 from tradeweave.llm.license_scan import scan_licenses
-from tradeweave.llm.near_copies import near_copies
+from tradeweave.llm.near_copies import near_copies, smallest_reachable
 from tradeweave.llm.packing import pack_documents
 from tradeweave.llm.template_leaks import template_leaks
 
@@ -51,6 +51,14 @@ def test_near_copies_against_all_pairs(spark, tmp_path):
     assert near_copies(frame(spark, []), str(tmp_path / "none")).count() == 0
 
 
+def test_long_chains_are_one_group(spark):
+    # Ids that fall along the chain keep the smallest one at its far end.
+    chain = [0, *range(120, 0, -1)]
+    links = [(max(pair), min(pair)) for pair in zip(chain, chain[1:])] + [(501, 500), (500, 500)]
+    out = smallest_reachable(spark.createDataFrame(links, "doc_id long, root long")).collect()
+    assert sorted(map(tuple, out)) == [(i, 0) for i in range(121)] + [(500, 500), (501, 500)]
+
+
 def test_packing_keeps_every_token_once(spark, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     rows = pack_documents(frame(spark, TEXTS), str(tmp_path / "p"), path, max_tokens=64, max_docs=3).collect()

@@ -202,29 +202,29 @@ def compare(rows: pd.DataFrame, threshold: float, tolerance: float) -> pd.DataFr
     )
 
 
-def smallest_reachable(links: DataFrame, rounds: int = 50) -> DataFrame:
+def smallest_reachable(links: DataFrame) -> DataFrame:
     """Connected components of ``links`` (``doc_id``, ``root`` <= ``doc_id``).
 
-    Every id takes the smallest id among its neighbours, then that id's own label; the
-    distance to the smallest id shrinks with each round. Returns ``doc_id``, ``root``.
+    Large stars link the larger neighbours of every id to the smallest one, small stars
+    do so with the id and its smaller neighbours. Taking turns, they turn each component
+    into one star around its smallest id, in rounds that grow with the logarithm of the
+    component's size. Returns ``doc_id``, ``root``.
     """
-    both = links.select("doc_id", "root").union(links.select("root", "doc_id")).distinct().checkpoint()
-    both = both.toDF("doc_id", "near")
-    labels = both.groupBy("doc_id").agg(F.min("near").alias("near")).select(
-        "doc_id", F.least("doc_id", "near").alias("root")
-    ).checkpoint()
-    for _ in range(rounds):
-        of_near = labels.select(F.col("doc_id").alias("near"), F.col("root").alias("offer"))
-        offers = both.join(of_near, "near").groupBy("doc_id").agg(F.min("offer").alias("offer"))
-        closer = labels.join(offers, "doc_id").select("doc_id", "root", F.least("root", "offer").alias("next"))
-        jump = labels.select(F.col("doc_id").alias("next"), F.col("root").alias("further"))
-        moved = closer.join(jump, "next").select(
-            "doc_id", F.least("next", "further").alias("root"), (F.least("next", "further") < F.col("root")).alias("moved")
-        ).checkpoint()
-        labels = moved.select("doc_id", "root")
-        if moved.where("moved").isEmpty():
-            return labels
-    raise RuntimeError(f"components did not settle in {rounds} rounds")
+
+    def state(edges: DataFrame) -> tuple:
+        return tuple(edges.agg(F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)"))).first())
+
+    edges = links.where("doc_id > root").select(F.col("doc_id").alias("high"), F.col("root").alias("low")).distinct().checkpoint()
+    before, now = None, state(edges)
+    while now != before:
+        both = edges.select(F.col("high").alias("id"), F.col("low").alias("near")).union(edges.select("low", "high"))
+        least = both.groupBy("id").agg(F.min("near").alias("least")).select("id", F.least("id", "least").alias("low"))
+        large = both.where("near > id").join(least, "id").select(F.col("near").alias("high"), "low").distinct().checkpoint()
+        least = large.groupBy("high").agg(F.min("low").alias("least"))
+        moved = large.join(least, "high").where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))
+        edges = moved.union(least).distinct().checkpoint()
+        before, now = now, state(edges)
+    return edges.union(edges.select("low", "low").distinct()).toDF("doc_id", "root")
 
 
 def near_copies(
