@@ -91,3 +91,21 @@ def test_changed_questions_are_leaks(spark, tmp_path):
 def test_licence_notices(spark):
     out = scan_licenses(frame(spark, TEXTS)).collect()
     assert [(r["doc_id"], r["license"], r["first_word"]) for r in out] == [(11, "MIT", 0), (11, "MIT", 5)]
+
+
+def test_licences_are_told_apart(spark):
+    notices = {
+        "Released under the BSD License": "BSD",
+        "Licensed under the MIT License": "MIT",
+        "Licensed under CC BY 4.0": "CC-BY-4.0",
+        "Licensed under CC BY-SA 3.0": "CC-BY-SA-3.0",
+        "Licensed under CC BY-NC 4.0": "CC-BY-NC-4.0",
+        "This work is licensed under the GNU General Public License, version 2. See section 3": "GPL-2.0",
+        "This work is licensed under the GNU General Public License, version 3.": "GPL-3.0",
+        "This work is licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
+        "This work is licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
+        "Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0",
+        "Released under the XYZ License": None,
+    }
+    out = scan_licenses(frame(spark, list(notices))).collect()
+    assert [(r["doc_id"], r["license"]) for r in out] == [(i, n) for i, n in enumerate(notices.values()) if n]

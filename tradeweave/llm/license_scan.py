@@ -3,7 +3,8 @@
 A template and a stretch of text are anchored on the words that occur exactly once in
 both; the longest run of anchors that keeps its order in both is matched, and the gaps
 between them are aligned the same way. The share of matched template words is the
-notice's coverage.
+notice's coverage. The words that tell licences apart, such as names and versions, must
+match besides.
 """
 
 from __future__ import annotations
@@ -34,13 +35,13 @@ the Software."""),
 in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0
 Unless required by applicable law or agreed to in writing, software distributed under the License is distributed on
 an "AS IS" BASIS, WITHOUT WARRANTIES OR CONDITIONS OF ANY KIND, either express or implied."""),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("GPL-3.0", """This program is free software: you can redistribute it and/or modify it under the terms of the GNU
-General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your
-option) any later version."""),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-NC-4.0", """This work is licensed under the Creative Commons Attribution-NonCommercial 4.0 International
-License."""),
+    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
+    ("MPL-2.0", """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the
+MPL was not distributed with this file, You can obtain one at http://mozilla.org/MPL/2.0/."""),
+    ("MPL-1.1", "Licensed under the Mozilla Public License, Version 1.1."),
+    ("BSD", "Released under the BSD License."),
+    ("BSD-2-Clause", "Released under the BSD 2-Clause License."),
+    ("BSD-3-Clause", "Released under the BSD 3-Clause License."),
     ("ISC", """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is
 hereby granted, provided that the above copyright notice and this permission notice appear in all copies."""),
     ("BSD-2-Clause", """Redistribution and use in source and binary forms, with or without modification, are permitted
@@ -49,6 +50,35 @@ notice, this list of conditions and the following disclaimer. Redistributions in
 copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
 provided with the distribution."""),
 ]
+NOTICES.append(("BSD-3-Clause", NOTICES[-1][1] + """ Neither the name of the copyright holder nor the names of its
+contributors may be used to endorse or promote products derived from this software without specific prior written
+permission."""))
+for _name, _title, _version in [
+    ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
+    ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
+]:
+    NOTICES += [
+        (_name, f"This work is licensed under the GNU {_title} Public License, version {_version}."),
+        (_name, f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU
+{_title} Public License as published by the Free Software Foundation, either version {_version} of the License, or (at
+your option) any later version."""),
+    ]
+for _code, _title in [
+    ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]:
+    for _version in ("2.0", "2.5", "3.0", "4.0"):
+        _long = _title if _version == "4.0" else _title.replace("NoDerivatives", "NoDerivs")
+        NOTICES += [
+            (f"CC-{_code}-{_version}", f"Licensed under CC {_code} {_version}."),
+            (f"CC-{_code}-{_version}", f"This work is licensed under the Creative Commons {_long} {_version} International License."),
+        ]
+
+#: Words that make another licence of one whose notice lacks them.
+VARIANTS = set("lesser affero nc sa nd noncommercial sharealike noderivatives noderivs".split())
+#: Words that a notice must share with its template, where the template has them.
+TELLING = VARIANTS | set("mit apache gnu library mozilla bsd endorse cc creative 1 2 3 4 5".split())
 
 
 def increasing(places: list[int]) -> list[int]:
@@ -96,6 +126,22 @@ def align(a: list, b: list) -> list[tuple[int, int]]:
     return sorted(done)
 
 
+def tells(words: list[str], notice: list[str], pairs: list[tuple[int, int]], telling: set[str]) -> bool:
+    """Whether matched ``pairs`` have all ``telling`` words, and ``words`` between them no other variant's.
+
+    A number after another, unmatched number is not the version.
+    """
+    seen, end = set(), pairs[0][0]
+    for i, j in pairs:
+        between = words[end:i]
+        if not VARIANTS.isdisjoint(between):
+            return False
+        if not (notice[j].isdigit() and any(w.isdigit() for w in between)):
+            seen.add(notice[j])
+        end = i + 1
+    return telling <= seen
+
+
 class Scanner:
     """Finds notices in one text after another."""
 
@@ -104,6 +150,7 @@ class Scanner:
         self.notices = [(name, WORD.findall(text.lower())) for name, text in notices]
         self.codes = {w: i for i, w in enumerate(sorted({w for _, words in self.notices for w in words}), 1)}
         self.members = []
+        self.telling = [TELLING.intersection(words) for _, words in self.notices]
         for _, words in self.notices:
             member = np.zeros(len(self.codes) + 1, dtype=np.int32)
             member[[self.codes[w] for w in words]] = 1
@@ -114,8 +161,10 @@ class Scanner:
         words = WORD.findall(text.lower())
         get = self.codes.get
         codes = np.fromiter((get(w, 0) for w in words), np.int32, len(words))
-        found = []
-        for (name, notice), member in zip(self.notices, self.members):
+        found, present = [], set(words) & TELLING
+        for (name, notice), member, telling in zip(self.notices, self.members, self.telling):
+            if not telling <= present:
+                continue
             need = self.min_coverage * len(notice)
             span = len(notice) + len(notice) // 4 + 2
             sums = np.concatenate([[0], np.cumsum(member[codes])])
@@ -126,8 +175,9 @@ class Scanner:
             for start in starts:
                 if start < after:
                     continue
-                pairs = align(words[start : start + span], notice)
-                if len(pairs) >= need and pairs[0][0] == 0:
+                stretch = words[start : start + span]
+                pairs = align(stretch, notice)
+                if len(pairs) >= need and pairs[0][0] == 0 and tells(stretch, notice, pairs, telling):
                     after = start + pairs[-1][0] + 1
                     found.append((len(pairs), name, len(pairs) / len(notice), int(start), int(after)))
         kept: list[tuple[str, float, int, int]] = []
