@@ -1,6 +1,6 @@
 """Pseudonyms keep formats, link equal values and can be turned back."""
 
-from tradeweave.llm.pseudonyms import Permutation, luhn, pseudonymise
+from tradeweave.llm.pseudonyms import Permutation, Pseudonymiser, luhn, pseudonymise
 
 # Made-up personal data.
 TEXTS = [
@@ -31,3 +31,22 @@ def test_permutation_is_a_bijection():
         moved = [Permutation(b"k")(x, size, "test") for x in range(size)]
         assert sorted(moved) == list(range(size))
         assert [Permutation(b"k", True)(x, size, "test") for x in moved] == list(range(size))
+
+
+def test_phone_and_date_forms():
+    # Made-up numbers and dates.
+    values = [
+        "+33 6 12 34 56 78", "+49 30 12 34 56 78", "+9 (999) 999-9999", "06 12 34 56 78", "030 1234567", "(030) 1234567",
+        "0171/1234567", "06.12.34.56.78", "0612345678", "1/2/1990", "3.4.2001", "1/12/1990", "3 March 1990", "March 3, 1990",
+        "3rd of May 1990", "3. März 1990", "14 juillet 1989", "12 Dec 2001", "3. April 1990", "1 MAI 1990",
+    ]
+    for key in (b"k", b"l", b"m"):
+        hide, restore = Pseudonymiser(key), Pseudonymiser(key, inverse=True)
+        for value in values:
+            text = f"on {value}, she said"
+            hidden, found = hide(text)
+            assert sum(found.values()) == 1 and value not in hidden, (value, hidden)
+            assert restore(hidden)[0] == text, (value, hidden)
+            # A date may keep its year by chance, a phone number keeps no group of digits at its end.
+            assert not found["phone"] or hidden.split(",")[0][-5:] != value[-5:], (value, hidden)
+    assert hide("30 of 02 03 04 05 and 0.12345 on page 7")[0] == "30 of 02 03 04 05 and 0.12345 on page 7"

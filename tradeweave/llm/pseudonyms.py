@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from datetime import date
 from functools import lru_cache
 from hashlib import blake2b
@@ -23,14 +23,37 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 FIRST_DAY, LAST_DAY = date(1900, 1, 1).toordinal(), date(2099, 12, 31).toordinal()
 
+#: Month names in English, German and French, each list in three ways of writing.
+MONTH_LISTS = [
+    [style(name) for name in names.split()]
+    for names in (
+        "january february march april may june july august september october november december",
+        "jan feb mar apr may jun jul aug sep oct nov dec",
+        "januar februar märz april mai juni juli august september oktober november dezember",
+        "janvier février mars avril mai juin juillet août septembre octobre novembre décembre",
+    )
+    for style in (str.title, str.lower, str.upper)
+]
+#: The list and month of each name; a name in several lists belongs to the first.
+MONTHS: dict[str, tuple[int, int]] = {}
+for _at, _names in enumerate(MONTH_LISTS):
+    for _month, _name in enumerate(_names, 1):
+        MONTHS.setdefault(_name, (_at, _month))
+_MONTH = "(?:" + "|".join(sorted(MONTHS, key=len, reverse=True)) + r")(?!\w)"
+
 PATTERN = re.compile(
+    rf"""
+    (?P<written>(?<![\w.,/-])\d{{1,2}}(?:st|nd|rd|th|er|\.)?\ (?:of\ )?{_MONTH}[.,]?\ \d{{4}}(?!\d)
+      | (?<!\w){_MONTH}\.?\ \d{{1,2}}(?:st|nd|rd|th)?,?\ \d{{4}}(?!\d))
+  | """
     r"""
     (?P<email>(?<![\w.+-])[\w+-][\w.+-]*(?=@[\w-]+(?:\.[\w-]+)+))
   | (?P<iban>(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))
   | (?P<secret>(?<![A-Za-z0-9])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9]))
   | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-  | (?P<day>(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\d/-]))
-  | (?P<phone>(?<!\d)\+\d{1,3}(?:[ .-]?\(?\d{2,4}\)?){2,4}(?!\d)|(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d))
+  | (?P<day>(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\d/-]))
+  | (?P<phone>(?<!\d)\+(?:[ ./-]?\(?\d\)?){7,15}(?!\d)|(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)
+      | (?<![\w.,/+-])\(?0[1-9](?:\)?[ ./-]?\d){7,10}(?!\d))
   | (?P<social>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
   | (?P<card>(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d))
     """,
@@ -139,25 +162,58 @@ def _address(text: str, permute: Permutation) -> str | None:
     return ".".join(map(str, moved.to_bytes(4, "big")))
 
 
+def _moved_day(day: date, permute: Permutation, fits: Callable[[date], bool]) -> date | None:
+    """Another day that ``fits``, as ``day`` itself does; None outside the covered years."""
+    place = day.toordinal() - FIRST_DAY
+    if not 0 <= place <= LAST_DAY - FIRST_DAY:
+        return None
+    while True:
+        place = permute(place, LAST_DAY - FIRST_DAY + 1, "day")
+        if fits(moved := date.fromordinal(FIRST_DAY + place)):
+            return moved
+
+
 def _day(text: str, permute: Permutation) -> str | None:
-    form = "{0:04d}-{1:02d}-{2:02d}" if text[4] == "-" else f"{{2:02d}}{text[2]}{{1:02d}}{text[2]}{{0:04d}}"
-    numbers = [int(n) for n in re.findall(r"\d+", text)]
+    """Every number keeps its number of digits."""
+    numbers = re.findall(r"\d+", text)
+    order = (0, 1, 2) if text[4:5] == "-" else (2, 1, 0)
+    try:
+        day = date(*(int(numbers[i]) for i in order))
+    except ValueError:
+        return None
+    widths = [len(numbers[i]) for i in order]
+    write = lambda d: [f"{n:0{w}d}" for n, w in zip((d.year, d.month, d.day), widths)]
+    moved = _moved_day(day, permute, lambda d: [len(n) for n in write(d)] == widths)
+    return moved and _refill(text, "".join(write(moved)[i] for i in order))
+
+
+def _written(text: str, permute: Permutation) -> str | None:
+    """The month stays in its list of names, the day keeps its number of digits."""
+    name = next(w for w in re.findall(r"[^\W\d]+", text) if w in MONTHS)
+    (own, month), (day, year) = MONTHS[name], re.findall(r"\d+", text)
     try:
-        ordinal = date(*(numbers if text[4] == "-" else numbers[::-1])).toordinal()
+        old = date(int(year), month, int(day))
     except ValueError:
         return None
-    if not FIRST_DAY <= ordinal <= LAST_DAY:
+    names, width = MONTH_LISTS[own], len(day)
+    fits = lambda d: len(f"{d.day:0{width}d}") == width and MONTHS[names[d.month - 1]][0] == own
+    moved = _moved_day(old, permute, fits)
+    if moved is None:
         return None
-    moved = date.fromordinal(FIRST_DAY + permute(ordinal - FIRST_DAY, LAST_DAY - FIRST_DAY + 1, "day"))
-    return form.format(moved.year, moved.month, moved.day)
+    return _refill(text, f"{moved.day:0{width}d}{moved.year:04d}").replace(name, names[moved.month - 1])
 
 
 def _phone(text: str, permute: Permutation) -> str | None:
-    """The country code stays."""
-    code = re.match(r"\+\d{1,3}(?=\D)|", text)[0]
+    """The country code stays, and so does the 0 before a national number."""
+    code = re.match(r"\+\d{1,3}(?=\D)|\(?0(?=[1-9])|", text)[0]
     if not 7 <= len(re.sub(r"\D", "", text)) <= 15:
         return None
-    return code + _characters(text[len(code) :], permute, "phone")
+    national, rest = code.endswith("0") and code[0] != "+", text[len(code) :]
+    while True:
+        rest = _characters(rest, permute, "phone")
+        # The digit after that 0 is never another 0.
+        if not national or rest[0] != "0":
+            return code + rest
 
 
 FORMATS = {
@@ -166,6 +222,7 @@ FORMATS = {
     "secret": lambda t, p: _characters(t, p, "secret", hexadecimal=True),
     "address": _address,
     "day": _day,
+    "written": _written,
     "phone": _phone,
     "social": lambda t, p: _characters(t, p, "social"),
     "card": _card,
@@ -198,8 +255,9 @@ class Pseudonymiser:
 def pseudonymise(docs: DataFrame, key: bytes, inverse: bool = False) -> DataFrame:
     """Replace personal numbers and dates in whole texts.
 
-    Covers card and account numbers, phone and social-security numbers, IP addresses,
-    dates of 1900 to 2099, hexadecimal secrets and the local part of mail addresses.
+    Covers card and account numbers, phone numbers (international, and national ones that
+    start with 0 or have the form 555-123-4567), social-security numbers, IP addresses,
+    dates of 1900 to 2099 in numbers or with an English, German or French month, hexadecimal secrets and the local part of mail addresses.
     Numbers that fail their format's check (an IBAN's check digits, an impossible date)
     stay as they are; card numbers keep their Luhn sum, valid or not. Columns: ``doc_id``,
     ``text``, and ``replaced``, the number of replaced values by format. NULL texts stay
