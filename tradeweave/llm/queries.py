@@ -1,7 +1,7 @@
 """The operators applied to whole tables: ``(spark, root) -> DataFrame``.
 
-``root`` is the folder with ``documents.parquet``, ``labels.parquet`` and
-``benchmark.parquet``. Intermediate tables go to a new folder below the shared one.
+``root`` is the folder with ``documents.parquet``, ``labels.parquet``, ``benchmark.parquet``,
+``pages.parquet`` and ``embeddings.parquet``. Intermediate tables go to a new folder below the shared one.
 """
 
 from __future__ import annotations
@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from tradeweave.llm.hash_index import exact_copies
 from tradeweave.llm.license_scan import scan_licenses
+from tradeweave.llm.main_text import main_text
 from tradeweave.llm.near_copies import near_copies
 from tradeweave.llm.ngram_scores import fit_ngram_model
 from tradeweave.llm.packing import pack_documents
 from tradeweave.llm.pseudonyms import pseudonymise
+from tradeweave.llm.resampling import resample
 from tradeweave.llm.template_leaks import template_leaks
 from tradeweave.llm.toxicity import fit_toxicity
+from tradeweave.llm.vector_codes import compress_vectors
 from tradeweave.session import run_dir
 
 #: Scores from here on count as toxic.
@@ -88,3 +91,19 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     return model.score(docs, work).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score"
     )
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every page's main text."""
+    return main_text(read(spark, root, "pages"), run_dir(spark, "main-text"))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document's likeness to the benchmark; the quarter that is drawn has ranks."""
+    docs, benchmark = read(spark, root, "documents"), read(spark, root, "benchmark")
+    return resample(docs, benchmark, run_dir(spark, "resampling"))
+
+
+def vector_codes(spark: SparkSession, root: str) -> DataFrame:
+    """Every embedding as four codebook entries, with its error."""
+    return compress_vectors(read(spark, root, "embeddings"), run_dir(spark, "vector-codes"))
