@@ -5,7 +5,7 @@ from hypothesis import strategies as st
 
 from tradeweave.llm.chat_trees import (
     CONTROLS, chosen_paths, digest_conversations, escape, format_trees, format_turns, linear_replies, read_turns, unescape,
-)
+)
 
 # Made-up texts out of control strings, backslashes and letters.
 ODD_TEXT = st.lists(st.sampled_from([*CONTROLS, "<", "[", "\\", "|", "/s>", "INST]", "\n", "é", "ok"])).map("".join)

@@ -15,7 +15,7 @@ WORDS = [f"w{i}" for i in range(60)]
 TEXTS = [
     " ".join(WORDS), " ".join(WORDS[:59] + ["x"]), " ".join(["y"] + WORDS[1:]), "\t".join(WORDS), "a  b", "a b", "A b",
     None, "", "one", " ".join(WORDS * 60), "Released under the MIT License.\nReleased under the MIT license!",
-]
+]
 
 
 def frame(spark, texts):
@@ -80,7 +80,7 @@ def test_changed_questions_are_leaks(spark, tmp_path):
         "before. " + item.replace("12", "7").replace("Anna", "Eve") + ". after", "so " + item.replace("12", "7", 1), item.upper(),
         "nothing of the kind", None, "", item.lower(),
         item.replace("12", "7", 1).replace("12", "9").replace("Anna", "Eve").replace("Tom", "Bob"),
-    ]
+    ]
     benchmark = spark.createDataFrame([(1, item), (2, None), (3, "too short")], "item_id long, text string")
     out = template_leaks(frame(spark, texts), benchmark, str(tmp_path / "l")).collect()
     found = {r["doc_id"]: r["leaked"] for r in out if r["item_id"] == 1}

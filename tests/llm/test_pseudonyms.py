@@ -10,7 +10,7 @@ TEXTS = [
     "GB82 WEST 1234 5698 7654 32 and 123-45-6789",
     'token = "b44e15e09fd311c3cf3163b66d5a9875b883d8ce"',
     "", None, "nothing here", "x" * 100_000 + " 4111111111111111",
-]
+]
 
 
 def test_round_trip_and_links(spark):
@@ -39,7 +39,7 @@ def test_phone_and_date_forms():
         "+33 6 12 34 56 78", "+49 30 12 34 56 78", "+9 (999) 999-9999", "06 12 34 56 78", "030 1234567", "(030) 1234567",
         "0171/1234567", "06.12.34.56.78", "0612345678", "1/2/1990", "3.4.2001", "1/12/1990", "3 March 1990", "March 3, 1990",
         "3rd of May 1990", "3. März 1990", "14 juillet 1989", "12 Dec 2001", "3. April 1990", "1 MAI 1990",
-    ]
+    ]
     for key in (b"k", b"l", b"m"):
         hide, restore = Pseudonymiser(key), Pseudonymiser(key, inverse=True)
         for value in values:

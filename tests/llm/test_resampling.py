@@ -11,7 +11,7 @@ from tradeweave.llm import resampling
 TEXTS = [
     "The cat sat on the mat", "the CAT sat", None, "", "...", "Été à la plage, été!", "a1 b2\0c3 K",
     "the cat " * 40, "w" * 5000, "the cat sat on the mat", "x y z x y z",
-]
+]
 TARGET = ["the cat sat on a mat", "la plage", None]
 
 

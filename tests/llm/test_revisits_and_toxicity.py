@@ -28,7 +28,7 @@ def test_revisits(spark):
     assert seen == {
         3: (1, "match", "one"), 4: (1, "none", "one"), 5: (2, "mismatch", None), 6: nothing, 7: nothing, 8: nothing,
         9: (2, "none", "two"),
-    }
+    }
     assert out[3]["headers"] == {"etag": 'W/"1"', "content-type": "text/html", "date": "new"}
 
 

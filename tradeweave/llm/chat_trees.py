@@ -20,7 +20,7 @@ OPEN, CLOSE = "<|im_start|>", "<|im_end|>"
 CONTROLS = [
     "<|im_start|>", "<|im_end|>", "<|im_sep|>", "<|endoftext|>", "<|eot_id|>", "<|begin_of_text|>", "<|end_of_text|>",
     "<|start_header_id|>", "<|end_header_id|>", "<s>", "</s>", "[INST]", "[/INST]", "<<SYS>>", "<</SYS>>",
-]
+]
 _REST = "|".join(re.escape(c[1:]) for c in CONTROLS)
 _ESCAPE = re.compile(rf"([<\[])(\\*)(?={_REST})")
 _UNESCAPE = re.compile(rf"([<\[])\\(\\*)(?={_REST})")
@@ -84,12 +84,12 @@ def chosen_paths(messages: DataFrame, branches: int) -> DataFrame:
         above = jumps.select(
             "conv_id", F.col("message").alias("up"), F.col("up").alias("up2"), F.col("span").alias("span2"),
             F.col("total").alias("total2"),
-        )
+        )
         # Messages whose root is reached take no further part.
         further = jumps.where("up IS NOT NULL").join(above, ["conv_id", "up"]).select(
             *key, F.col("up2").alias("up"), (F.col("span") + F.col("span2")).alias("span"),
             (F.col("total") + F.col("total2")).alias("total"),
-        )
+        )
         jumps = jumps.where("up IS NULL").unionByName(further).checkpoint()
         levels.append(jumps)
         open_before = still_open

@@ -49,14 +49,14 @@ provided that the following conditions are met: Redistributions of source code m
 notice, this list of conditions and the following disclaimer. Redistributions in binary form must reproduce the above
 copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials
 provided with the distribution."""),
-]
+]
 NOTICES.append(("BSD-3-Clause", NOTICES[-1][1] + """ Neither the name of the copyright holder nor the names of its
 contributors may be used to endorse or promote products derived from this software without specific prior written
 permission."""))
 for _name, _title, _version in [
     ("GPL-2.0", "General", "2"), ("GPL-3.0", "General", "3"), ("LGPL-2.0", "Library General", "2"),
     ("LGPL-2.1", "Lesser General", "2.1"), ("LGPL-3.0", "Lesser General", "3"), ("AGPL-3.0", "Affero General", "3"),
-]:
+]:
     NOTICES += [
         (_name, f"This work is licensed under the GNU {_title} Public License, version {_version}."),
         (_name, f"""This program is free software: you can redistribute it and/or modify it under the terms of the GNU
@@ -67,7 +67,7 @@ for _code, _title in [
     ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
     ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
     ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
-]:
+]:
     for _version in ("2.0", "2.5", "3.0", "4.0"):
         _long = _title if _version == "4.0" else _title.replace("NoDerivatives", "NoDerivs")
         NOTICES += [

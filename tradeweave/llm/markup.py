@@ -21,7 +21,7 @@ INLINE = {
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "ins",
     "kbd", "label", "mark", "nobr", "q", "rp", "rt", "ruby", "s", "samp", "small", "span", "strike", "strong", "sub",
     "sup", "time", "tt", "u", "var", "wbr", "img", "br",
-}
+}
 #: Elements that hold menus, footers, side matter and forms.
 CHROME = {"nav", "footer", "aside", "menu", "dialog", "button", "select"}
 #: Words in the class, id or role of such parts where the element itself is neutral.
@@ -30,7 +30,7 @@ CHROME_WORDS = {
     "contentinfo", "cookie", "cookies", "disclaimer", "footer", "login", "masthead", "menu", "modal", "nav", "navbar",
     "navigation", "newsletter", "notice", "notices", "pagination", "popup", "promo", "promotion", "related", "search",
     "share", "sharing", "sidebar", "signup", "social", "sponsor", "sponsored", "subscribe", "toolbar", "widget",
-}
+}
 #: The same for what readers write below an article.
 COMMENT_WORDS = {"comment", "comments", "commentlist", "disqus", "replies", "respond"}
 ARTICLE_WORDS = {"articlebody", "main"}

@@ -30,7 +30,7 @@ SECOND_PERSON = {
     "du", "dich", "dir", "dein", "deine", "ihr", "euch",
     "tu", "te", "toi", "ton", "ta", "tes", "vous", "votre",
     "tú", "ti", "usted", "ustedes", "vosotros", "vuestro",
-}
+}
 #: Letters that digits and signs stand for in disguised words.
 DISGUISES = str.maketrans("013457@$!", "oieastasi")
 #: Lengths of the word beginnings that the lexicon may hold.
@@ -39,7 +39,7 @@ WORD = re.compile(r"[^\W_]+(?:[*@$!]+[^\W_]+)*")
 
 FEATURES = [
     "hits", "density", "weight", "strongest", "near_you", "capitals", "punctuation", "exclaimed", "disguised", "length",
-]
+]
 
 _KIND = np.zeros(256, dtype=np.uint8)  # 1: letter, 2: capital, 4: digit or sign, 8: punctuation
 _KIND[[*range(97, 123), *range(128, 256)]] = 1

@@ -169,7 +169,7 @@ def assign(table: DataFrame, books: np.ndarray, keep: int, before: tuple[np.ndar
             columns = [
                 c["vec_id"], c["label"], c["vector"], binary(own.astype("u1")), binary(near.astype("u1")), binary(below),
                 pa.array(needed.max(axis=1).astype(np.int32)), pa.array(least.sum(axis=1)),
-            ]
+            ]
             names = ["vec_id", "label", "vector", "own", "near", "low", "needed", "error"]
             yield pa.RecordBatch.from_arrays(columns, names=names)
 
