@@ -1,10 +1,11 @@
-"""Trade-network and product-space measures solved per year.
-
-Spark builds the sparse inputs (edges, advantage pairs) with aggregations;
-each year is then solved exactly in one ``applyInPandas`` task with numpy.
-A year's matrix is bounded by the fixed key space (countries x countries or
-countries x headings), not by the number of records, so the group handed to
-one task does not grow with the data volume; years run in parallel.
+"""Trade-network and product-space measures per year.
+
+Proximities and densities are joins and sums. PageRank and economic complexity
+are solved exactly per year, in one ``applyInPandas`` task with numpy, from the
+sparse inputs that Spark aggregates. A year's matrix is bounded by the fixed key
+space (countries x countries or countries x headings), not by the number of
+records, so the group handed to one task does not grow with the data volume;
+years run in parallel.
 """
 
 from __future__ import annotations
@@ -36,16 +37,6 @@ ECI_SCHEMA = T.StructType(
     ]
 )
 
-PROXIMITY_SCHEMA = T.StructType(
-    [
-        T.StructField("year", T.IntegerType()),
-        T.StructField("commodity_code_a", T.StringType()),
-        T.StructField("commodity_code_b", T.StringType()),
-        T.StructField("co_reporters", T.LongType()),
-        T.StructField("proximity", T.DoubleType()),
-    ]
-)
-
 
 def _pagerank_year(edges: pd.DataFrame) -> pd.DataFrame:
     year = int(edges["year"].iloc[0])
@@ -127,25 +118,70 @@ def economic_complexity(rca: DataFrame) -> DataFrame:
     return pairs.groupBy("year").applyInPandas(_eci_year, ECI_SCHEMA)
 
 
-def _proximity_year(pairs: pd.DataFrame) -> pd.DataFrame:
-    year = int(pairs["year"].iloc[0])
-    _, products, m = _advantage_matrix(pairs)
-    co = m.T @ m
-    k = np.diag(co)
-    a, b = np.nonzero(np.triu(co, k=1) >= 1)
-    counts = co[a, b]
-    return pd.DataFrame(
-        {
-            "year": year,
-            "commodity_code_a": products[a],
-            "commodity_code_b": products[b],
-            "co_reporters": counts.astype("int64"),
-            "proximity": counts / np.maximum(k[a], k[b]),
-        }
+def product_proximity(rca: DataFrame) -> DataFrame:
+    """Co-advantage proximity of heading pairs per year, min of the two conditionals.
+
+    A reporter's headings of a year (at most the heading list) are paired where they
+    are gathered; the counts are then added up over reporters.
+    """
+    held = (
+        rca.where(F.col("advantage"))
+        .groupBy("year", "reporter_iso")
+        .agg(F.collect_set("commodity_code").alias("headings"))
+    )
+    one = held.select("year", "headings", F.explode("headings").alias("commodity_code_a"))
+    later = F.filter("headings", lambda h: h > F.col("commodity_code_a"))
+    pairs = (
+        one.select("year", "commodity_code_a", F.explode(later).alias("commodity_code_b"))
+        .groupBy("year", "commodity_code_a", "commodity_code_b")
+        .agg(F.count("*").alias("co_reporters"))
+    )
+    holders = one.groupBy("year", "commodity_code_a").agg(F.count("*").alias("k_a"))
+    others = holders.select("year", F.col("commodity_code_a").alias("commodity_code_b"), F.col("k_a").alias("k_b"))
+    return (
+        pairs.join(holders, ["year", "commodity_code_a"])
+        .join(others, ["year", "commodity_code_b"])
+        .select(
+            "year",
+            "commodity_code_a",
+            "commodity_code_b",
+            "co_reporters",
+            (F.col("co_reporters") / F.greatest("k_a", "k_b")).alias("proximity"),
+        )
     )
 
 
-def product_proximity(rca: DataFrame) -> DataFrame:
-    """Co-advantage proximity of heading pairs per year, min of the two conditionals."""
-    pairs = rca.where(F.col("advantage")).select("year", "reporter_iso", "commodity_code")
-    return pairs.groupBy("year").applyInPandas(_proximity_year, PROXIMITY_SCHEMA)
+def export_opportunities(yrc: DataFrame, rca: DataFrame) -> DataFrame:
+    """Headings that a reporter has no advantage in, by how close they are to those it has.
+
+    ``density`` is the share of a heading's proximity that lies with the reporter's
+    advantages. It is a sparse matrix product, advantages times proximities; headings
+    that the reporter doesn't export at all are included, with ``exports_now`` 0.
+    """
+    pairs = product_proximity(rca)
+    one_way = lambda a, b: pairs.select("year", F.col(a).alias("held"), F.col(b).alias("commodity_code"), "proximity")
+    near = one_way("commodity_code_a", "commodity_code_b").unionByName(one_way("commodity_code_b", "commodity_code_a"))
+    advantages = rca.where(F.col("advantage")).select("year", "reporter_iso", F.col("commodity_code").alias("held"))
+    cell = ["year", "reporter_iso", "commodity_code"]
+    none = F.lit(0.0)
+    # Support, present exports and present advantages meet in one aggregation.
+    support = advantages.join(near, ["year", "held"]).select(
+        *cell, "proximity", none.alias("exports"), F.lit(False).alias("has")
+    )
+    exports = yrc.where(F.col("commodity_code").isNotNull()).select(
+        *cell, none.alias("proximity"), F.col("trade_value_usd_exp").alias("exports"), F.lit(False).alias("has")
+    )
+    has = advantages.select(
+        "year", "reporter_iso", F.col("held").alias("commodity_code"), none.alias("proximity"), none.alias("exports"),
+        F.lit(True).alias("has"),
+    )
+    total = near.groupBy("year", "commodity_code").agg(F.sum("proximity").alias("total"))
+    return (
+        support.unionByName(exports)
+        .unionByName(has)
+        .groupBy(*cell)
+        .agg(F.sum("proximity").alias("near"), F.sum("exports").alias("exports_now"), F.max("has").alias("has"))
+        .where(~F.col("has") & (F.col("near") > 0))
+        .join(total, ["year", "commodity_code"])
+        .select(*cell, F.least(F.col("near") / F.col("total"), F.lit(1.0)).alias("density"), "exports_now")
+    )

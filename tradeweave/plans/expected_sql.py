@@ -185,17 +185,17 @@ NET_IMPORTS_SQL = _net(_STAND_IN_SERIES, "import", "re-import")
 YRPC_SQL = _bilateral(_STAND_IN_SERIES)
 
 
-def _sum_by(source: str, keys: str) -> str:
+def sum_by(source: str, keys: str) -> str:
     return f"""
     SELECT {keys}, sum(trade_value_usd_exp) AS trade_value_usd_exp,
            sum(trade_value_usd_imp) AS trade_value_usd_imp
     FROM ({source}) t GROUP BY {keys}"""
 
 
-YRP_SQL = _sum_by(YRPC_SQL, "year, reporter_iso, partner_iso")
-YRC_SQL = _sum_by(YRPC_SQL, "year, reporter_iso, commodity_code")
-YR_SQL = _sum_by(YRPC_SQL, "year, reporter_iso")
-YC_SQL = _sum_by(YRPC_SQL, "year, commodity_code")
+YRP_SQL = sum_by(YRPC_SQL, "year, reporter_iso, partner_iso")
+YRC_SQL = sum_by(YRPC_SQL, "year, reporter_iso, commodity_code")
+YR_SQL = sum_by(YRPC_SQL, "year, reporter_iso")
+YC_SQL = sum_by(YRPC_SQL, "year, commodity_code")
 
 SUMMARY_GROUPING_SETS_SQL = f"""
 SELECT 'yrp' AS grouping, year, reporter_iso, partner_iso, CAST(NULL AS VARCHAR) AS commodity_code,
@@ -279,7 +279,7 @@ _CONSOLIDATED_SERIES = f"""
 
 CONSOLIDATED_YRPC_SQL = _bilateral(_CONSOLIDATED_SERIES)
 
-COUNTRY_TOTALS_ALL_SOURCES_SQL = _sum_by(CONSOLIDATED_YRPC_SQL, "year, reporter_iso")
+COUNTRY_TOTALS_ALL_SOURCES_SQL = sum_by(CONSOLIDATED_YRPC_SQL, "year, reporter_iso")
 
 ZERO_VALUES_TO_NULL_SQL = """
 SELECT aggregate_level, trade_flow, year, reporter_iso, partner_iso, commodity_code,
@@ -403,9 +403,12 @@ SELECT year, reporter_iso,
        count(*) FILTER (WHERE trade_value_usd_imp > 0) AS imported_headings
 FROM ({YRC_SQL}) y GROUP BY year, reporter_iso"""
 
-RCA_SQL = f"""
+
+def rca_sql(yrc: str) -> str:
+    """The Balassa index over any table of reporter and heading totals."""
+    return f"""
 WITH x AS (SELECT year, reporter_iso, commodity_code, trade_value_usd_exp AS x
-           FROM ({YRC_SQL}) y WHERE commodity_code IS NOT NULL),
+           FROM ({yrc}) y WHERE commodity_code IS NOT NULL),
 r AS (SELECT year, reporter_iso, sum(x) AS xr FROM x GROUP BY year, reporter_iso),
 p AS (SELECT year, commodity_code, sum(x) AS xp FROM x GROUP BY year, commodity_code),
 a AS (SELECT year, sum(x) AS xa FROM x GROUP BY year)
@@ -416,6 +419,9 @@ JOIN p ON p.year = x.year AND p.commodity_code = x.commodity_code
 JOIN a ON a.year = x.year
 WHERE x.x > 0"""
 
+
+RCA_SQL = rca_sql(YRC_SQL)
+
 COMMUNITY_WORLD_TOTALS_SQL = f"""
 WITH t AS (SELECT year, community_code, sum(trade_value_usd_exp) AS trade_value_usd_exp,
                   sum(trade_value_usd_imp) AS trade_value_usd_imp

@@ -9,7 +9,7 @@ Layout below an output folder ``out``:
   whole or by year, so by default reporters get no folders of their own.
 - ``out/mapping_report``: rows and value sent to the unmapped code.
 - ``out/progress``: years whose build is complete (one row per year and run),
-  used to resume a stopped build.
+  used to resume a stopped run.
 - ``out/tables/<name>``: the bilateral table ``yrpc`` and its roll-ups;
   ``out/tables/attributes/<name>``: the dimension files.
 
@@ -281,6 +281,7 @@ def build_level6(
     out: str,
     level6: Mapping[str, DataFrame],
     years: Sequence[int] | None = None,
+    layout: Sequence[str] = SERIES_LAYOUT,
 ) -> None:
     """Write the level-6 series: per flow, year and reporter the preferred source."""
     t = load_tables(spark, tables_root)
@@ -292,7 +293,7 @@ def build_level6(
         spark,
         series.prefer_source(frames, presence=presence),
         f"{out}/series",
-        SERIES_LAYOUT,
+        layout,
         schemas.TRADE,
         years,
         {"aggregate_level": 6},
@@ -300,7 +301,10 @@ def build_level6(
 
 
 def consolidate_job(
-    spark: SparkSession, out: str, years: Sequence[int] | None = None
+    spark: SparkSession,
+    out: str,
+    years: Sequence[int] | None = None,
+    layout: Sequence[str] = SERIES_LAYOUT,
 ) -> None:
     """Reread the three heading tables and write the level-4 series as their maximum.
 
@@ -317,7 +321,7 @@ def consolidate_job(
         spark,
         series.consolidate(stacked),
         f"{out}/series",
-        SERIES_LAYOUT,
+        layout,
         schemas.TRADE,
         years,
         {"aggregate_level": 4},
@@ -330,16 +334,18 @@ def historic_series_job(
     out: str,
     years: Sequence[int] | None = None,
     sources: Sequence[str] = series.SOURCES,
+    layout: Sequence[str] = SERIES_LAYOUT,
 ) -> DataFrame:
     """Whole first job: harmonise, write the level-6 series, headings and level 4.
 
     With ``years`` only those years are rebuilt, other years stay as stored.
-    ``sources`` limits the build to some of the raw sources. Returns the
-    written series read back. ``resumable_series_job`` runs it in steps.
+    ``sources`` limits the build to some of the raw sources. ``layout`` must start
+    with the level and stay the same for a stored series. Returns the written
+    series read back. ``resumable_series_job`` runs it in steps.
     """
     level6 = build_headings(spark, tables_root, out, years, sources)
-    build_level6(spark, tables_root, out, level6, years)
-    consolidate_job(spark, out, years)
+    build_level6(spark, tables_root, out, level6, years, layout)
+    consolidate_job(spark, out, years, layout)
     return read_series(spark, out)
 
 
@@ -389,12 +395,12 @@ def refresh_level4(
 # ---------------------------------------------------------------- resumable build
 
 
-def completed_years(spark: SparkSession, out: str) -> set[int]:
-    """Years recorded as complete in the progress log."""
+def completed_years(spark: SparkSession, out: str, run: str) -> set[int]:
+    """Years that the named run has recorded as complete; other runs' years don't count."""
     path = f"{out}/progress"
     if not path_exists(spark, path):
         return set()
-    rows = spark.read.schema(PROGRESS).parquet(path).select("year").distinct().collect()
+    rows = spark.read.schema(PROGRESS).parquet(path).where(F.col("run") == run).select("year").distinct().collect()
     return {r.year for r in rows}
 
 
@@ -413,13 +419,14 @@ def build_missing_years(
     batch_size: int | None = None,
     run: str = "run",
 ) -> list[int]:
-    """Call ``build`` for batches of the years not yet complete, recording each batch.
+    """Call ``build`` for batches of the years that ``run`` has not completed, recording each batch.
 
-    A year written only in part by an earlier, stopped run is not recorded, so
-    it is built again; ``build`` must replace its years whole. Returns the
-    years built by this call.
+    To go on with a stopped build, start it again under the same name; a new name
+    builds all years anew. A year written only in part is not recorded, so it is
+    built again; ``build`` must replace its years whole. Returns the years built by
+    this call.
     """
-    done = completed_years(spark, out)
+    done = completed_years(spark, out, run)
     todo = [y for y in years if y not in done]
     size = batch_size or len(todo) or 1
     for i in range(0, len(todo), size):
@@ -436,13 +443,14 @@ def resumable_series_job(
     years: Sequence[int],
     batch_size: int | None = None,
     run: str = "run",
+    layout: Sequence[str] = SERIES_LAYOUT,
 ) -> list[int]:
-    """``historic_series_job`` over the years that no earlier run completed."""
+    """``historic_series_job`` over the years that this run has not completed."""
     return build_missing_years(
         spark,
         out,
         years,
-        lambda batch: historic_series_job(spark, tables_root, out, batch),
+        lambda batch: historic_series_job(spark, tables_root, out, batch, layout=layout),
         batch_size,
         run,
     )
@@ -456,7 +464,7 @@ def resumable_level4_build(
     batch_size: int | None = None,
     run: str = "run",
 ) -> list[int]:
-    """``refresh_level4`` over the years that no earlier run completed."""
+    """``refresh_level4`` over the years that this run has not completed."""
     return build_missing_years(
         spark,
         out,
@@ -538,6 +546,7 @@ def publish_tables(
     out: str,
     lookups_root: str,
     years: Sequence[int] | None = None,
+    layouts: Mapping[str, Sequence[str]] = TABLE_LAYOUT,
 ) -> None:
     """Net the level-4 series and publish ``yrpc`` and its roll-ups.
 
@@ -555,7 +564,7 @@ def publish_tables(
             spark,
             df.select(*TABLE_SCHEMAS[name].fieldNames()),
             f"{out}/tables/{name}",
-            TABLE_LAYOUT[name],
+            layouts[name],
             TABLE_SCHEMAS[name],
             years,
         )

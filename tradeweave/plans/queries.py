@@ -483,9 +483,10 @@ def consolidated_from_headings(spark: SparkSession, root: str) -> DataFrame:
 
 
 def published_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Run both jobs end to end; ``yrpc`` read back from the published tables."""
+    """Store the level-4 series and publish all tables from it; ``yrpc`` read back."""
     out = run_dir(spark, "published")
-    jobs.historic_series_job(spark, root, out)
+    level4 = jobs.level4_cells(spark, root)
+    jobs.publish(spark, level4, f"{out}/series", jobs.HEADING_LAYOUT, schemas.TRADE)
     return jobs.visualization_tables_job(spark, out, root)
 
 

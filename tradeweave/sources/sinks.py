@@ -11,11 +11,13 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import types as T
 
 DEFAULT_MAX_RECORDS_PER_FILE = 5_000_000
+PARALLEL_CLEARS = 16
 SMALLEST_TASK = "spark.sql.adaptive.coalescePartitions.minPartitionSize"
 # On a local disk, a checksum file beside each data file takes a third of the time of a
 # write with many small folders. Other file systems ignore these options.
@@ -98,18 +100,21 @@ def refresh_partitions(
     in scope that the new rows no longer reach are emptied, so no stale row
     of the scope survives. Partitions outside the scope are not touched.
     """
-    stored = read_partitioned(spark, path, schema).where(scope)
-    stale = (
-        stored.select(*partition_cols)
-        .distinct()
-        .join(df.select(*partition_cols).distinct(), list(partition_cols), "left_anti")
-    )
-    # The list of stale directories is bounded by the directory count in
-    # scope, which is metadata rather than data.
-    stale_dirs = stale.collect()
+    stored = read_partitioned(spark, path, schema).where(scope).select(*partition_cols).distinct()
+    # The lists of directories are bounded by the directory count in scope,
+    # which is metadata rather than data.
+    before = {tuple(row) for row in stored.collect()}
     write_partitioned(df, path, partition_cols, mode="overwrite", overwrite="dynamic")
+    if not before:
+        return
+    reached = {tuple(row) for row in df.select(*partition_cols).distinct().collect()}
     data_cols = [f for f in schema.fields if f.name not in set(partition_cols)]
     empty = spark.createDataFrame([], T.StructType(data_cols))
-    for row in stale_dirs:
-        sub = "/".join(partition_folder(c, row[c]) for c in partition_cols)
-        empty.write.mode("overwrite").parquet(f"{path}/{sub}")
+
+    def clear(values: tuple) -> None:
+        folder = "/".join(partition_folder(c, v) for c, v in zip(partition_cols, values))
+        empty.write.mode("overwrite").parquet(f"{path}/{folder}")
+
+    # Each of these writes is a tiny job of its own, so many run at a time.
+    with ThreadPoolExecutor(PARALLEL_CLEARS) as pool:
+        list(pool.map(clear, before - reached))
