@@ -35,6 +35,7 @@ from tradeweave.sources import (
     TradeTables,
     load_tables,
     partition_folder,
+    path_exists,
     read_partitioned,
     refresh_partitions,
     write_partitioned,
@@ -111,14 +112,6 @@ PROGRESS = T.StructType(
 # ---------------------------------------------------------------- storage helpers
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` exists on its file system (local, HDFS, object store)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
 def publish(
     spark: SparkSession,
     df: DataFrame,

@@ -2,6 +2,7 @@
 
 from tradeweave.sources.sinks import (
     partition_folder,
+    path_exists,
     read_partitioned,
     refresh_partitions,
     write_partitioned,
@@ -21,6 +22,7 @@ __all__ = [
     "RAW_TABLES",
     "TradeTables",
     "load_tables",
+    "path_exists",
     "read_lookup",
     "read_partitioned",
     "read_trade",

@@ -3,11 +3,9 @@
 Records arrive as a file stream in any split. The aggregations keep their
 running state in the checkpoint (no watermark: a late row for an old year
 must still count, and the state is bounded by the cell key space, not by the
-number of rows). Each micro-batch's changed cells are written under their
-batch id with an overwrite of that batch's folder, so a replayed batch after
-a restart replaces its own output instead of adding to it; reading the table
-takes the latest version of each cell. The checkpoint folder must be on the
-shared file system.
+number of rows). Each micro-batch's changed cells update a stored table by key
+(``streaming/keyed_table.py``), which always holds one row per cell. The
+checkpoint folder must be on the shared file system.
 """
 
 from __future__ import annotations
@@ -22,6 +20,7 @@ from tradeweave import schemas
 from tradeweave.functions import heading
 from tradeweave.operators import harmonize
 from tradeweave.operators.flows import FLOWS, net_value
+from tradeweave.streaming.keyed_table import read_keyed, upsert
 
 SERIES_CELL = schemas.CELL_KEY
 BILATERAL_CELL = schemas.BILATERAL_KEY
@@ -48,24 +47,6 @@ def read_trade_stream(spark: SparkSession, path: str, files_per_batch: int | Non
     return reader.parquet(path).select(*schemas.FACT_COLUMNS)
 
 
-def _versioned_sink(out: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.withColumn("_batch", F.lit(batch_id)).write.mode("overwrite").parquet(
-            f"{out}/batch={batch_id}"
-        )
-
-    return write
-
-
-def latest_versions(spark: SparkSession, out: str, key, columns) -> DataFrame:
-    """The current table: per key, the row of the latest batch that touched it."""
-    versions = spark.read.parquet(out)
-    latest = versions.groupBy(*key).agg(
-        F.max_by(F.struct(*columns), F.col("_batch")).alias("_row")
-    )
-    return latest.select(*key, *[F.col(f"_row.{c}").alias(c) for c in columns])
-
-
 def _run(spark: SparkSession, query_builder, checkpoint: str) -> None:
     """Process all that has arrived, with state on disk instead of in executor memory."""
     before = spark.conf.get(STATE_STORE)
@@ -89,11 +70,12 @@ def heading_sums_stream(
         "partner_iso",
         heading("commodity_code").alias("commodity_code"),
     ).agg(F.coalesce(F.sum("trade_value_usd"), F.lit(0.0)).alias("trade_value_usd"))
-    _run(spark, sums.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
+    write = lambda batch, number: upsert(batch, number, out, SERIES_CELL)
+    _run(spark, sums.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def read_heading_sums(spark: SparkSession, out: str) -> DataFrame:
-    table = latest_versions(spark, out, SERIES_CELL, ["trade_value_usd"])
+    table = read_keyed(spark, out, schemas.TRADE)
     return table.select(F.lit(4).alias("aggregate_level"), *SERIES_CELL, "trade_value_usd")
 
 
@@ -104,7 +86,7 @@ def bilateral_stream(
 
     The state per bilateral cell is the four flows' running sums; every batch
     emits the cells it changed with their new net values, zero sums included,
-    so a cell that falls to zero is removed when the table is read.
+    so that a cell that falls to zero is deleted from the table.
     """
     detail = harmonize.source_detail(read_trade_stream(spark, source, files_per_batch), "hs92")
     value = F.coalesce(F.col("trade_value_usd"), F.lit(0.0))
@@ -117,14 +99,13 @@ def bilateral_stream(
         F.coalesce(net_value("export"), F.lit(0.0)).alias("trade_value_usd_exp"),
         F.coalesce(net_value("import"), F.lit(0.0)).alias("trade_value_usd_imp"),
     )
-    _run(spark, table.writeStream.outputMode("update").foreachBatch(_versioned_sink(out)), checkpoint)
+    traded = "trade_value_usd_exp + trade_value_usd_imp > 0"
+    write = lambda batch, number: upsert(batch, number, out, BILATERAL_CELL, keep=traded)
+    _run(spark, table.writeStream.outputMode("update").foreachBatch(write), checkpoint)
 
 
 def read_bilateral(spark: SparkSession, out: str) -> DataFrame:
-    table = latest_versions(
-        spark, out, BILATERAL_CELL, ["trade_value_usd_exp", "trade_value_usd_imp"]
-    )
-    return table.where((F.col("trade_value_usd_exp") + F.col("trade_value_usd_imp")) > 0)
+    return read_keyed(spark, out, schemas.BILATERAL)
 
 
 def dedup_stream(
