@@ -1,5 +1,7 @@
 """Pseudonyms keep formats, link equal values and can be turned back."""
 
+import re
+
 from tradeweave.llm.pseudonyms import Permutation, Pseudonymiser, luhn, pseudonymise
 
 # Made-up personal data.
@@ -50,3 +52,31 @@ def test_phone_and_date_forms():
             # A date may keep its year by chance, a phone number keeps no group of digits at its end.
             assert not found["phone"] or hidden.split(",")[0][-5:] != value[-5:], (value, hidden)
     assert hide("30 of 02 03 04 05 and 0.12345 on page 7")[0] == "30 of 02 03 04 05 and 0.12345 on page 7"
+
+
+def test_equal_values_are_linked_across_formats():
+    # Made-up numbers and dates; each line writes one value in several ways.
+    groups = [
+        ["+10175557713", "+1 017 555 7713", "+1 (017) 555-7713"],
+        ["+49 30 12345678", "+493012345678", "+49 (30) 1234-5678"],
+        ["030 12345678", "(030) 12345678"],
+        ["03.05.1990", "3.5.1990", "1990-05-03", "1990/5/3", "03/05/1990"],
+        ["12/31/1990", "1990/12/31", "31.12.1990", "31-12-1990"],
+        ["4111111111111111", "4111 1111 1111 1111", "4111-1111-1111-1111"],
+    ]
+    for key in (b"k", b"l", b"m", b"n"):
+        hide, restore = Pseudonymiser(key), Pseudonymiser(key, inverse=True)
+        for group in groups:
+            seen = set()
+            for value in group:
+                hidden, found = hide(f"on {value}, she said")
+                assert sum(found.values()) == 1 and value not in hidden and restore(hidden)[0] == f"on {value}, she said"
+                numbers = re.findall(r"\d+", hidden)
+                seen.add(tuple(sorted(map(int, numbers))) if found["day"] else "".join(numbers))
+            assert len(seen) == 1, (group, seen)
+
+
+def test_numbers_that_fail_their_check_stay():
+    # Made-up: a book number, a time stamp, a card number with a wrong digit, an impossible date.
+    text = "9780306406157 1700000000000 4111111111111112 31/31/1990 1990/02/30"
+    assert Pseudonymiser(b"k")(text)[0] == text

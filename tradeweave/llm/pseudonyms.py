@@ -51,7 +51,8 @@ PATTERN = re.compile(
   | (?P<iban>(?<![A-Za-z0-9])[A-Z]{2}\d{2}(?:\ ?[A-Z0-9]{4}){2,7}(?:\ ?[A-Z0-9]{1,3})?(?![A-Za-z0-9]))
   | (?P<secret>(?<![A-Za-z0-9])(?=[A-Fa-f]*\d)(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![A-Za-z0-9]))
   | (?P<address>(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d))
-  | (?P<day>(?<![\d/.-])(?:\d{4}-\d\d-\d\d|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\d/-]))
+  | (?P<day>(?<![\d/.-])(?:\d{4}-\d\d?-\d\d?|\d{4}/\d\d?/\d\d?
+      | \d\d?-\d\d?-\d{4}|\d\d?/\d\d?/\d{4}|\d\d?\.\d\d?\.\d{4})(?![\d/-]))
   | (?P<phone>(?<!\d)\+(?:[ ./-]?\(?\d\)?){7,15}(?!\d)|(?<!\d)\(?\d{3}\)?[ .-]\d{3}[ .-]\d{4}(?!\d)
       | (?<![\w.,/+-])\(?0[1-9](?:\)?[ ./-]?\d){7,10}(?!\d))
   | (?P<social>(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-]))
@@ -136,11 +137,17 @@ def _refill(shape: str, digits: str) -> str:
     return re.sub(r"\d", lambda _: next(rest), shape)
 
 
-def _card(text: str, permute: Permutation) -> str:
-    """All digits but the last are permuted; the last keeps the number's Luhn sum."""
+#: How card numbers begin.
+ISSUERS = re.compile("[3-6]|2[2-7]")
+
+
+def _card(text: str, permute: Permutation) -> str | None:
+    """The first two digits stay, the last one makes the number valid again."""
     digits = re.sub(r"\D", "", text)
-    head = _characters(digits[:-1], permute, "card")
-    return _refill(text, head + str((luhn(digits) - luhn(head + "0")) % 10))
+    if luhn(digits) or not ISSUERS.match(digits):
+        return None
+    head = digits[:2] + _characters(digits[2:-1], permute, "card")
+    return _refill(text, head + str(-luhn(head + "0") % 10))
 
 
 def _iban(text: str, permute: Permutation) -> str | None:
@@ -162,58 +169,74 @@ def _address(text: str, permute: Permutation) -> str | None:
     return ".".join(map(str, moved.to_bytes(4, "big")))
 
 
-def _moved_day(day: date, permute: Permutation, fits: Callable[[date], bool]) -> date | None:
-    """Another day that ``fits``, as ``day`` itself does; None outside the covered years."""
+def _moved_day(day: date, permute: Permutation, fits: Callable[[date], bool] = lambda d: True) -> date | None:
+    """Another day, the same for all ways of writing; None outside the covered years.
+
+    It has as many digits without leading zeros, and its day of the month exceeds 12 if
+    the old one's did, so that it is read in the same order of day and month.
+    """
     place = day.toordinal() - FIRST_DAY
     if not 0 <= place <= LAST_DAY - FIRST_DAY:
         return None
+    kind = lambda d: (d.month < 10, d.day < 10, d.day > 12)
     while True:
         place = permute(place, LAST_DAY - FIRST_DAY + 1, "day")
-        if fits(moved := date.fromordinal(FIRST_DAY + place)):
+        moved = date.fromordinal(FIRST_DAY + place)
+        if kind(moved) == kind(day) and fits(moved):
             return moved
 
 
 def _day(text: str, permute: Permutation) -> str | None:
-    """Every number keeps its number of digits."""
+    """Year first, or day before month unless only the other order is possible."""
     numbers = re.findall(r"\d+", text)
-    order = (0, 1, 2) if text[4:5] == "-" else (2, 1, 0)
+    order = (0, 1, 2) if len(numbers[0]) == 4 else (2, 0, 1) if int(numbers[1]) > 12 else (2, 1, 0)
     try:
         day = date(*(int(numbers[i]) for i in order))
     except ValueError:
         return None
-    widths = [len(numbers[i]) for i in order]
-    write = lambda d: [f"{n:0{w}d}" for n, w in zip((d.year, d.month, d.day), widths)]
-    moved = _moved_day(day, permute, lambda d: [len(n) for n in write(d)] == widths)
-    return moved and _refill(text, "".join(write(moved)[i] for i in order))
+    moved = _moved_day(day, permute)
+    if moved is None:
+        return None
+    for i, n in zip(order, (moved.year, moved.month, moved.day)):
+        numbers[i] = f"{n:0{len(numbers[i])}d}"
+    return _refill(text, "".join(numbers))
 
 
 def _written(text: str, permute: Permutation) -> str | None:
-    """The month stays in its list of names, the day keeps its number of digits."""
+    """The month stays in its list of names."""
     name = next(w for w in re.findall(r"[^\W\d]+", text) if w in MONTHS)
     (own, month), (day, year) = MONTHS[name], re.findall(r"\d+", text)
     try:
         old = date(int(year), month, int(day))
     except ValueError:
         return None
-    names, width = MONTH_LISTS[own], len(day)
-    fits = lambda d: len(f"{d.day:0{width}d}") == width and MONTHS[names[d.month - 1]][0] == own
-    moved = _moved_day(old, permute, fits)
+    names = MONTH_LISTS[own]
+    moved = _moved_day(old, permute, lambda d: MONTHS[names[d.month - 1]][0] == own)
     if moved is None:
         return None
-    return _refill(text, f"{moved.day:0{width}d}{moved.year:04d}").replace(name, names[moved.month - 1])
+    return _refill(text, f"{moved.day:0{len(day)}d}{moved.year:04d}").replace(name, names[moved.month - 1])
+
+
+#: Country codes of one and two digits; all others have three.
+COUNTRY = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
 
 
 def _phone(text: str, permute: Permutation) -> str | None:
-    """The country code stays, and so does the 0 before a national number."""
-    code = re.match(r"\+\d{1,3}(?=\D)|\(?0(?=[1-9])|", text)[0]
-    if not 7 <= len(re.sub(r"\D", "", text)) <= 15:
+    """The country code, or the 0 before a national number, stays; so does the grouping of the digits."""
+    digits = re.sub(r"\D", "", text)
+    if not 7 <= len(digits) <= 15:
         return None
-    national, rest = code.endswith("0") and code[0] != "+", text[len(code) :]
+    if text[0] == "+":
+        code = COUNTRY.match(digits)[0]
+    else:
+        code = "0" if digits[0] == "0" != digits[1] else ""
+    own = rest = digits[len(code) :]
+    zeros = lambda s: (s[0] == "0", s[:2] == "00")
     while True:
         rest = _characters(rest, permute, "phone")
-        # The digit after that 0 is never another 0.
-        if not national or rest[0] != "0":
-            return code + rest
+        # With other zeros at its start, the number could be read as another kind.
+        if zeros(rest) == zeros(own):
+            return _refill(text, code + rest)
 
 
 FORMATS = {
@@ -257,11 +280,14 @@ def pseudonymise(docs: DataFrame, key: bytes, inverse: bool = False) -> DataFram
 
     Covers card and account numbers, phone numbers (international, and national ones that
     start with 0 or have the form 555-123-4567), social-security numbers, IP addresses,
-    dates of 1900 to 2099 in numbers or with an English, German or French month, hexadecimal secrets and the local part of mail addresses.
-    Numbers that fail their format's check (an IBAN's check digits, an impossible date)
-    stay as they are; card numbers keep their Luhn sum, valid or not. Columns: ``doc_id``,
-    ``text``, and ``replaced``, the number of replaced values by format. NULL texts stay
-    NULL. ``inverse`` with the same key restores the texts.
+    dates of 1900 to 2099 in numbers or with an English, German or French month,
+    hexadecimal secrets and the local part of mail addresses. Numbers that fail their
+    format's check (card and IBAN check digits, an impossible date) stay as they are.
+    Equal values have equal pseudonyms however they are grouped or padded; only a date
+    with a month's name may differ from the same date in numbers. Dates such as 1/2/1990
+    are read day first. Columns: ``doc_id``, ``text``, and ``replaced``, the number of
+    replaced values by format. NULL texts stay NULL. ``inverse`` with the same key
+    restores the texts.
     """
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
