@@ -1,6 +1,8 @@
 """Document operators against brute force on small rows, odd ones included."""
 
+import hashlib
 import os
+import re
 from collections import defaultdict
 
 from tokenizers import Tokenizer
@@ -29,12 +31,23 @@ def test_exact_copies_with_colliding_keys(spark, tmp_path):
     for i, t in enumerate(TEXTS):
         groups[" ".join((t or "").split())].append(i)
     expected = {i: (g[0], len(g), i == g[0]) for g in groups.values() for i in g}
-    for bits, capacity in ((64, 10), (4, 2)):
-        out = exact_copies(frame(spark, TEXTS), str(tmp_path / f"i{bits}"), capacity, 3, bits).collect()
+    digest = lambda t: hashlib.sha256(re.sub(r"[\x20\x09-\x0D]+", " ", t or "").encode()).hexdigest()
+    for bits, capacity, depth in ((64, 10, 3), (4, 2, 3), (64, None, None)):
+        path = str(tmp_path / f"i{bits}-{capacity}")
+        out = exact_copies(frame(spark, TEXTS), path, capacity, depth, bits).collect()
         assert {r["doc_id"]: (r["keep_id"], r["group_size"], r["kept"]) for r in out} == expected
+        assert {r["doc_id"]: r["text_sha256"] for r in out} == {i: digest(t) for i, t in enumerate(TEXTS)}
     assert exact_copies(frame(spark, []), str(tmp_path / "none")).count() == 0
 
 
+def test_texts_spread_over_buckets(spark, tmp_path):
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "concat('text ', id % 15000) AS text")
+    out = exact_copies(docs, str(tmp_path / "many"))
+    assert out.where("kept").count() == 15_000 and out.where("keep_id = doc_id % 15000").count() == 20_000
+    sizes = [r["count"] for r in spark.read.parquet(str(tmp_path / "many/buckets")).groupBy("bucket").count().collect()]
+    assert len(sizes) > 50 and max(sizes) <= 256
+
+
 def test_near_copies_against_all_pairs(spark, tmp_path):
     sets = []
     for t in TEXTS:

@@ -3,21 +3,27 @@
 Every text gets a 64-bit key. The leading bits of the key address a directory
 slot; while a bucket holds more distinct keys than its capacity, it is split
 by one more bit, and the directory doubles when a bucket needs more bits than
-the directory has. A bucket is thus a contiguous key range. Owner tasks take
-whole buckets, chain the different texts that share a key, and compare texts
-byte by byte, so a key collision never merges two texts.
+the directory has. A bucket is thus a contiguous key range, and each belongs to
+one owner task. The owner chains the different texts that share a key and
+compares whole texts, so a key collision never merges two texts.
 
-Copies are aggregated before the shuffle: however often a text occurs, one row
-per map task travels to its owner.
+Copies are counted up before they travel: however often a text occurs, its
+owner gets at most ``SENDERS`` rows of it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Runs of these characters count as one space when texts are compared.
 WHITE_SPACE = r"[\x20\x09-\x0D]+"
+#: Buckets hold at least so many keys, and more once there would be over 2 ** MOST_BITS buckets.
+SMALLEST_BUCKET, MOST_BITS = 256, 16
+#: Largest number of rows in which one text reaches its owner.
+SENDERS = 4
 
 
 def normalised_text(text: Column) -> Column:
@@ -25,14 +31,14 @@ def normalised_text(text: Column) -> Column:
     return F.regexp_replace(F.coalesce(text, F.lit("")), WHITE_SPACE, " ")
 
 
-def bucket_directory(keys: DataFrame, key_bits: int, capacity: int, max_depth: int) -> DataFrame:
+def bucket_directory(keys: DataFrame, key_bits: int, capacity: int, max_depth: int, depth: int = 0) -> DataFrame:
     """The directory of an extendible hash table over ``keys.key``.
 
     Returns one row per used slot of the directory: ``slot`` (the leading
     ``max_depth`` bits of a key) and ``bucket`` (the first slot of the key range
-    that the slot's bucket owns). A bucket is split until it holds at most
-    ``capacity`` distinct keys or is ``max_depth`` bits deep; the directory never
-    has more than ``2 ** max_depth`` rows.
+    that the slot's bucket owns). The table starts with ``2 ** depth`` buckets. A
+    bucket is split until it holds at most ``capacity`` distinct keys or is
+    ``max_depth`` bits deep; the directory never has more than ``2 ** max_depth`` rows.
     """
     slots = (
         keys.select("key")
@@ -42,7 +48,7 @@ def bucket_directory(keys: DataFrame, key_bits: int, capacity: int, max_depth: i
     )
     # One row per slot and depth: the bucket the slot would belong to at that depth.
     levels = slots.select(
-        "slot", "n_keys", F.explode(F.sequence(F.lit(0), F.lit(max_depth))).alias("depth")
+        "slot", "n_keys", F.explode(F.sequence(F.lit(depth), F.lit(max_depth))).alias("depth")
     ).withColumn(
         "bucket",
         F.expr(f"shiftleft(shiftrightunsigned(slot, {max_depth} - depth), {max_depth} - depth)"),
@@ -57,14 +63,14 @@ def bucket_directory(keys: DataFrame, key_bits: int, capacity: int, max_depth: i
 
 
 def slot_of(key: Column, key_bits: int, max_depth: int) -> Column:
-    return F.shiftrightunsigned(key, key_bits - max_depth)
+    return F.shiftrightunsigned(key, key_bits - max_depth) if max_depth else F.lit(0).cast("long")
 
 
 def exact_copies(
     docs: DataFrame,
     index_dir: str,
-    capacity: int = 1_000_000,
-    max_depth: int = 12,
+    capacity: int | None = None,
+    max_depth: int | None = None,
     key_bits: int = 64,
 ) -> DataFrame:
     """Groups of documents with equal text, one row per input row.
@@ -78,6 +84,8 @@ def exact_copies(
     lose to any other id; a group with only NULL ids keeps all of them. Rows that
     repeat an id share its fate. An empty table gives no rows.
 
+    ``capacity`` (keys in a bucket) and ``max_depth`` follow from the number of keys
+    unless given.
     ``key_bits`` shortens the keys, which makes collisions common enough to test.
     """
     spark = docs.sparkSession
@@ -89,23 +97,30 @@ def exact_copies(
     ).write.parquet(f"{index_dir}/entries")
     entries = spark.read.parquet(f"{index_dir}/entries")
 
-    bucket_directory(entries, key_bits, capacity, max_depth).write.parquet(f"{index_dir}/directory")
+    n_keys = entries.agg(F.approx_count_distinct("key")).first()[0]
+    capacity = capacity or max(SMALLEST_BUCKET, n_keys >> MOST_BITS)
+    depth = math.ceil(math.log2(max(1, n_keys / capacity)))
+    # Keys are hashes, so buckets end within a few bits of the average depth.
+    max_depth = min(key_bits, depth + 4) if max_depth is None else max_depth
+    first_depth = max(0, min(depth, max_depth) - 2)
+    bucket_directory(entries, key_bits, capacity, max_depth, first_depth).write.parquet(f"{index_dir}/directory")
     directory = spark.read.parquet(f"{index_dir}/directory")
 
-    # At most 2 ** max_depth rows of two numbers, so the directory can be broadcast.
+    # At most 2 ** (MOST_BITS + 5) rows of two numbers, so the directory can be broadcast.
     placed = contents.withColumn("slot", slot_of(F.col("key"), key_bits, max_depth)).join(
         F.broadcast(directory), "slot"
     )
-    chained = (
-        placed.groupBy("bucket", "key", "content")
-        .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select("bucket", "key", F.unhex(F.sha2("content", 256)).alias("digest"), "keep_id", "group_size")
+    sender = F.spark_partition_id() % SENDERS
+    sent = placed.groupBy("bucket", "key", "content", sender.alias("sender")).agg(
+        F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size")
+    )
+    # Dealt by bucket, the texts of a key meet in its owner task and are compared there.
+    owned = sent.repartition("bucket").groupBy("bucket", "key", "content").agg(
+        F.min("keep_id").alias("keep_id"), F.sum("group_size").alias("group_size")
     )
-    chain = Window.partitionBy("bucket", "key").orderBy("digest")
     (
-        chained.repartition("bucket")
-        .withColumn("chain", F.row_number().over(chain))
-        .sortWithinPartitions("bucket", "key", "chain")
+        owned.select("bucket", "key", F.unhex(F.sha2("content", 256)).alias("digest"), "keep_id", "group_size")
+        .sortWithinPartitions("bucket", "key", "digest")
         .write.parquet(f"{index_dir}/buckets")
     )
     buckets = spark.read.parquet(f"{index_dir}/buckets")
