@@ -101,6 +101,19 @@ def test_changed_questions_are_leaks(spark, tmp_path):
     assert found == {0: True, 1: True, 2: True, 6: True, 7: False}
 
 
+def test_leaks_of_numbers_short_items_and_empty_tables(spark, tmp_path):
+    numbers = " ".join(str(n) for n in range(20))
+    items = [(1, numbers), (2, "What is 2 plus 3?"), (3, "Name seven seas"), (4, "yes")]
+    texts = ["about " + " ".join(str(n) for n in range(3000)), "so: what is 2 plus 3?", "yes, name seven seas now", "yes"]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    out = template_leaks(frame(spark, texts), benchmark, str(tmp_path / "l")).collect()
+    assert {(r["doc_id"], r["item_id"]) for r in out if r["leaked"]} == {(0, 1), (1, 2), (2, 3)}
+    assert spark.read.parquet(str(tmp_path / "l/covered")).count() == 3
+    none = benchmark.limit(0)
+    assert template_leaks(frame(spark, texts), none, str(tmp_path / "m")).count() == 0
+    assert template_leaks(frame(spark, []), benchmark, str(tmp_path / "n")).count() == 0
+
+
 def test_licence_notices(spark):
     out = scan_licenses(frame(spark, TEXTS)).collect()
     assert [(r["doc_id"], r["license"], r["first_word"]) for r in out] == [(11, "MIT", 0), (11, "MIT", 5)]

@@ -11,6 +11,9 @@ throughout, as a re-parameterised copy does.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -46,10 +49,11 @@ def named(marked: Column) -> Column:
     return F.regexp_replace(marked, f"{OPEN}[^{CLOSE} ]*+{CLOSE}", NAME)
 
 
-def template_windows(texts: DataFrame, id_column: str, width: int) -> DataFrame:
+def template_windows(texts: DataFrame, id_column: str, width: int, places: bool = True) -> DataFrame:
     """``id_column``, ``place`` and ``hash`` of every window of ``width`` template words.
 
     Every place has two rows: one with placeholders for names, one with the names as plain words.
+    Without ``places``, each text has one row per different hash, and no column ``place``.
     """
     marked = texts.select(id_column, marked_template(single_spaced(F.col("text"))).alias("marked"))
     words = marked.select(
@@ -70,6 +74,8 @@ def template_windows(texts: DataFrame, id_column: str, width: int) -> DataFrame:
         (last + 1).alias("places"),
         F.when(last >= 0, F.concat(hashes("words"), hashes("plain"))).alias("hashes"),
     )
+    if not places:
+        return windows.select(id_column, F.explode_outer(F.array_distinct("hashes")).alias("hash"))
     # The outer form keeps the optimizer from computing the array once more for a filter on its size.
     return windows.select(id_column, "places", F.posexplode_outer("hashes").alias("at", "hash")).select(
         id_column, F.when(F.col("places") > 0, F.col("at") % F.col("places")).alias("place"), "hash"
@@ -90,11 +96,16 @@ def slot_values(texts: DataFrame, id_column: str) -> DataFrame:
     )
 
 
+def word_count(text: Column) -> Column:
+    return F.size(F.split(single_spaced(text), " "))
+
+
 def template_leaks(
     docs: DataFrame,
     benchmark: DataFrame,
     work_dir: str,
     width: int = 5,
+    min_words: int = 3,
     min_coverage: float = 0.8,
     broadcast_rows: int = 2_000_000,
 ) -> DataFrame:
@@ -104,45 +115,60 @@ def template_leaks(
     Columns: ``coverage``, the share of the item's template windows that the document
     has; ``n_slots``, placeholders lined up; ``n_changed``, those with another value
     than the item's; ``consistent``, whether some occurrence replaces equal values by
-    equal values; ``leaked``, true if so or if some occurrence keeps most values. Only pairs that reach ``min_coverage`` are
-    returned. NULL and empty texts, and items of fewer than ``width`` words, have no
-    windows and match nothing. Rows that repeat an id count as one text.
+    equal values; ``leaked``, true if so or if some occurrence keeps most values. Only
+    pairs that reach ``min_coverage`` are returned. An item of fewer than ``width`` words
+    is one window of its own length; one of fewer than ``min_words`` words would be found
+    in ordinary text and is not sought. NULL and empty texts match nothing. Rows that
+    repeat an id count as one text.
 
     The benchmark's windows are broadcast up to ``broadcast_rows``; beyond that the
-    windows of both sides are shuffled. Matches (numbers only) are kept below ``work_dir``.
+    windows of both sides are shuffled. A document's equal windows are joined once; their
+    places are looked up only where an item is covered. What is found (numbers only) is
+    kept below ``work_dir``.
     """
     spark = docs.sparkSession
-    benchmark = benchmark.where(F.col("item_id").isNotNull()).select("item_id", "text")
+    benchmark = benchmark.where(F.col("item_id").isNotNull() & (word_count(F.col("text")) >= min_words))
+    benchmark = benchmark.select("item_id", "text", F.least(word_count(F.col("text")), F.lit(width)).alias("width"))
     docs = docs.where(F.col("doc_id").isNotNull()).select("doc_id", "text")
-    template_windows(benchmark, "item_id", width).dropna().withColumnRenamed("place", "item_place").distinct().write.parquet(
-        f"{work_dir}/benchmark"
-    )
+    # Usually just one width; at most as many as a window has words.
+    widths = sorted(r["width"] for r in benchmark.select("width").distinct().collect()) or [width]
+
+    def windows(texts: Callable[[int], DataFrame], id_column: str, places: bool = True) -> DataFrame:
+        frames = [template_windows(texts(w), id_column, w, places) for w in widths]
+        return reduce(DataFrame.unionByName, frames)
+
+    windows(lambda w: benchmark.where(F.col("width") == w), "item_id").dropna().withColumnRenamed(
+        "place", "item_place"
+    ).distinct().write.parquet(f"{work_dir}/benchmark")
     sought = spark.read.parquet(f"{work_dir}/benchmark")
     small = sought.count() <= broadcast_rows
-    template_windows(docs, "doc_id", width).join(F.broadcast(sought) if small else sought, "hash").select(
-        "doc_id", "item_id", "place", "item_place"
-    ).write.parquet(f"{work_dir}/matches")
-    matches = spark.read.parquet(f"{work_dir}/matches")
-
     sizes = sought.groupBy("item_id").agg(F.countDistinct("item_place").alias("windows"))
-    covered = (
-        matches.select("doc_id", "item_id", "item_place")
-        .distinct()
+    (
+        windows(lambda w: docs, "doc_id", places=False)
+        .join(F.broadcast(sought) if small else sought, "hash")
         .groupBy("doc_id", "item_id")
-        .agg(F.count("*").alias("found"))
+        .agg(F.countDistinct("item_place").alias("found"))
         .join(sizes, "item_id")
         .select("doc_id", "item_id", (F.col("found") / F.col("windows")).alias("coverage"))
         .where(F.col("coverage") >= min_coverage)
+        .write.parquet(f"{work_dir}/covered")
     )
+    covered = spark.read.parquet(f"{work_dir}/covered")
 
     # An occurrence of an item is a distance between places in the document and in the item.
+    # Of equal windows of an item, the first and the last are enough to find it.
+    holders = docs.join(covered, "doc_id", "left_semi")
+    ends = sought.groupBy("item_id", "hash").agg(F.array(F.min("item_place"), F.max("item_place")).alias("ends"))
     occurrences = (
-        matches.select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
-        .distinct()
+        windows(lambda w: holders, "doc_id")
+        .join(ends, "hash")
         .join(covered, ["doc_id", "item_id"], "left_semi")
+        .select("doc_id", "item_id", "place", F.explode(F.array_distinct("ends")).alias("item_place"))
+        .select("doc_id", "item_id", (F.col("place") - F.col("item_place")).alias("shift"))
+        .distinct()
     )
     item_slots = slot_values(benchmark, "item_id").withColumnRenamed("value", "item_value")
-    doc_slots = slot_values(docs.join(covered, "doc_id", "left_semi"), "doc_id")
+    doc_slots = slot_values(holders, "doc_id")
     lined_up = (
         occurrences.join(item_slots, "item_id")
         .withColumn("place", F.col("place") + F.col("shift"))
