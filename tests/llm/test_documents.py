@@ -8,7 +8,7 @@ from collections import defaultdict
 from tokenizers import Tokenizer
 
 from tradeweave.llm.hash_index import exact_copies
-from tradeweave.llm.license_scan import scan_licenses
+from tradeweave.llm.license_scan import NOTICES, scan_licenses
 from tradeweave.llm.near_copies import near_copies, smallest_reachable
 from tradeweave.llm.packing import pack_documents
 from tradeweave.llm.template_leaks import template_leaks
@@ -119,6 +119,13 @@ def test_licence_notices(spark):
     assert [(r["doc_id"], r["license"], r["first_word"]) for r in out] == [(11, "MIT", 0), (11, "MIT", 5)]
 
 
+def test_a_whole_licence_text_is_one_notice(spark):
+    text = max((t for name, t in NOTICES if name == "MIT"), key=len)
+    out = scan_licenses(frame(spark, ["Copyright (c) 2020 the authors\n\n" + text + "\n\nint main()", None, ""])).collect()
+    assert [(r["doc_id"], r["license"], r["coverage"]) for r in out] == [(0, "MIT", 1.0)]
+    assert scan_licenses(frame(spark, [])).count() == 0
+
+
 def test_licences_are_told_apart(spark):
     notices = {
         "Released under the BSD License": "BSD",
@@ -131,7 +138,16 @@ def test_licences_are_told_apart(spark):
         "This work is licensed under the GNU Lesser General Public License, version 2.1": "LGPL-2.1",
         "This work is licensed under the GNU Affero General Public License, version 3": "AGPL-3.0",
         "Licensed under the Mozilla Public License, Version 2.0": "MPL-2.0",
+        "// SPDX-License-Identifier: MIT": "MIT",
+        "SPDX-License-Identifier: LGPL-2.1-or-later": "LGPL-2.1",
+        "SPDX-License-Identifier: BSD-3-Clause": "BSD-3-Clause",
+        "Licensed under the GNU GPL v3.": "GPL-3.0",
+        "It is under the GPLv2, see COPYING": "GPL-2.0",
+        "You get it under the GNU AGPL version 3": "AGPL-3.0",
+        "GNU GENERAL PUBLIC LICENSE\n  Version 3, 29 June 2007\n\n Copyright (C) 2007 Free Software": "GPL-3.0",
+        "Apache License\n Version 2.0, January 2004\n http://www.apache.org/licenses/": "Apache-2.0",
         "Released under the XYZ License": None,
+        "Not under the GNU GPL": None,
     }
     out = scan_licenses(frame(spark, list(notices))).collect()
     assert [(r["doc_id"], r["license"]) for r in out] == [(i, n) for i, n in enumerate(notices.values()) if n]

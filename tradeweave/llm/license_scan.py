@@ -75,10 +75,44 @@ for _code, _title in [
             (f"CC-{_code}-{_version}", f"This work is licensed under the Creative Commons {_long} {_version} International License."),
         ]
 
+#: The warranty part that completes the MIT License's text.
+NOTICES.append(("MIT", NOTICES[1][1] + """ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND
+NONINFRINGEMENT. IN NO EVENT SHALL THE AUTHORS OR COPYRIGHT HOLDERS BE LIABLE FOR ANY CLAIM, DAMAGES OR OTHER
+LIABILITY, WHETHER IN AN ACTION OF CONTRACT, TORT OR OTHERWISE, ARISING FROM, OUT OF OR IN CONNECTION WITH THE SOFTWARE
+OR THE USE OR OTHER DEALINGS IN THE SOFTWARE."""))
+#: Headings of full licence texts.
+NOTICES += [
+    ("GPL-2.0", "GNU GENERAL PUBLIC LICENSE Version 2, June 1991"),
+    ("GPL-3.0", "GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("LGPL-2.1", "GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"),
+    ("LGPL-3.0", "GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"),
+    ("AGPL-3.0", "GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions"),
+]
+#: Short forms: licence tags in source files, and the GNU licences by their initials.
+for _name in [
+    "MIT", "ISC", "Apache-2.0", "MPL-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0",
+    "AGPL-3.0",
+]:
+    NOTICES.append((_name, f"SPDX-License-Identifier: {_name}"))
+    if "GPL" in _name:
+        _short, _version = _name.split("-")
+        _version = _version.removesuffix(".0")
+        NOTICES += [
+            (_name, f"under the GNU {_short} v{_version}"),
+            (_name, f"under the GNU {_short} version {_version}"),
+            (_name, f"under the {_short}v{_version}"),
+        ]
+
 #: Words that make another licence of one whose notice lacks them.
 VARIANTS = set("lesser affero nc sa nd noncommercial sharealike noderivatives noderivs".split())
 #: Words that a notice must share with its template, where the template has them.
-TELLING = VARIANTS | set("mit apache gnu library mozilla bsd endorse cc creative 1 2 3 4 5".split())
+TELLING = VARIANTS | set(
+    "mit apache gnu library mozilla bsd endorse cc creative 1 2 3 4 5 isc mpl gpl lgpl agpl spdx v2 v3"
+    " gplv2 gplv3 lgplv2 lgplv3 agplv3 1991 1999 2004 2007 definitions merchantability".split()
+)
 
 
 def increasing(places: list[int]) -> list[int]:
