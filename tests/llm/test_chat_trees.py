@@ -1,5 +1,7 @@
 """Reply trees: paths against brute force, and exact round trips through the template."""
 
+from hashlib import sha256
+
 from hypothesis import given
 from hypothesis import strategies as st
 
@@ -44,3 +46,15 @@ def test_odd_conversations(spark):
     out = digest_conversations(format_trees(linear_replies(spark.createDataFrame(rows, schema)))).collect()
     assert [(r["conv_id"], r["n_turns"], r["loss_chars"]) for r in out] == [(1, 4, 10)]
     assert format_trees(linear_replies(spark.createDataFrame([], schema))).count() == 0
+
+
+def test_repeated_messages_and_digests(spark):
+    # Made-up messages; message 2 comes with two texts, once twice.
+    rows = [(1, 1, None, "user", "hi"), (1, 2, 1, "assistant", "b"), (1, 2, 1, "assistant", "a"), (1, 2, 1, "assistant", "b")]
+    rows = [(c, m, p, 1.0, r, t, 7) for c, m, p, r, t in rows]
+    schema = "conv_id long, message long, parent long, score double, role string, text string, rank int"
+    for order in (rows, rows[::-1]):
+        out = digest_conversations(format_trees(spark.createDataFrame(order, schema).repartition(3))).collect()
+        assert [(r["n_turns"], r["turns_sha256"], r["loss_sha256"]) for r in out] == [
+            (2, sha256(b"user\nhi\nassistant\na\n").hexdigest(), sha256(b"a").hexdigest())
+        ]

@@ -119,10 +119,15 @@ def format_trees(messages: DataFrame, branches: int = 1, learn: str = "assistant
     ``messages``: ``conv_id``, ``message``, ``parent``, ``score``, ``role``, ``text``. Columns:
     ``conv_id``, ``leaf``, ``rank``, ``n_turns``, ``formatted`` and ``mask``, the spans of
     ``formatted`` (start and end, in characters) that a loss should count. NULL roles and
-    texts are empty. Rows that repeat a message count once. An empty table gives no rows.
+    texts are empty. Of rows that repeat a message, the smallest by parent, score, role and
+    text counts. An empty table gives no rows.
     """
-    messages = messages.where(F.col("conv_id").isNotNull() & F.col("message").isNotNull()).dropDuplicates(
-        ["conv_id", "message"]
+    row = F.min(F.struct("parent", "score", "role", "text")).alias("row")
+    messages = (
+        messages.where(F.col("conv_id").isNotNull() & F.col("message").isNotNull())
+        .groupBy("conv_id", "message")
+        .agg(row)
+        .select("conv_id", "message", "row.*")
     )
     turns = chosen_paths(messages, branches).join(messages.select("conv_id", "message", "role", "text"), ["conv_id", "message"])
 
