@@ -8,7 +8,7 @@ from compare import assert_same_rows
 from tradeweave.operators import network
 from tradeweave.plans import queries as q
 from tradeweave.session import run_dir
-from tradeweave.sources import load_tables, table_path
+from tradeweave.sources import table_path
 from tradeweave.streaming import incremental
 
 
