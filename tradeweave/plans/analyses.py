@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tradeweave.operators import dimensions as dims
-from tradeweave.operators import flows, indicators, links, network, relationships, summaries
+from tradeweave.operators import flows, gravity, indicators, links, network, relationships, summaries
 from tradeweave.plans.queries import consolidated_flows
 from tradeweave.session import run_dir
 from tradeweave.sources import TradeTables, load_tables, write_partitioned
@@ -54,6 +54,12 @@ def export_growth(spark: SparkSession, root: str) -> DataFrame:
     return relationships.export_growth(bilateral(load_tables(spark, root)))
 
 
+def gravity_effects(spark: SparkSession, root: str) -> DataFrame:
+    """How many times as much countries trade within a continent or the customs union, by decade."""
+    t = load_tables(spark, root)
+    return gravity.gravity_effects(bilateral(t), t.countries, run_dir(spark, "gravity"))
+
+
 def export_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """Headings near those that a country already exports with advantage."""
     baskets = summaries.summarize(bilateral(load_tables(spark, root)), summaries.ROLLUP_KEYS["yrc"])
