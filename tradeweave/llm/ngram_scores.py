@@ -33,7 +33,9 @@ END = np.uint64(0x9E3779B97F4A7C15)
 #: Added to every count of the base score.
 BASE_EXTRA = 0.1
 #: Grams that a task gathers before it adds equal ones up.
-FLUSH_GRAMS = 4_000_000
+FLUSH_GRAMS = 1_000_000
+#: Grams that are looked up in a filter together, so that a long text needs little memory.
+BLOCK_GRAMS = 1 << 16
 #: Share of missing entries that a filter takes for stored ones.
 FALSE_HITS = 0.01
 #: No 64-bit count has a higher level.
@@ -129,6 +131,12 @@ class BloomCounts:
 
     def levels(self, grams: np.ndarray) -> np.ndarray:
         """Levels read back by asking for one after another."""
+        found = np.zeros(len(grams), dtype=np.int64)
+        for at in range(0, len(grams), BLOCK_GRAMS):
+            found[at : at + BLOCK_GRAMS] = self.block_levels(grams[at : at + BLOCK_GRAMS])
+        return found
+
+    def block_levels(self, grams: np.ndarray) -> np.ndarray:
         found = np.zeros(len(grams), dtype=np.int64)
         segment = grams & np.uint64(len(self.starts) - 2)
         first, n_bits = self.starts[segment], (np.diff(self.starts) * np.uint64(8))[segment]
