@@ -10,22 +10,15 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tradeweave.operators import dimensions as dims
 from tradeweave.operators import flows, gravity, indicators, links, network, relationships, summaries
-from tradeweave.plans.queries import consolidated_flows
+from tradeweave.plans.queries import consolidated_flows, stored
 from tradeweave.session import run_dir
-from tradeweave.sources import TradeTables, load_tables, write_partitioned
+from tradeweave.sources import TradeTables, load_tables
 
 
 def bilateral(t: TradeTables) -> DataFrame:
     return flows.bilateral_table(consolidated_flows(t))
 
 
-def stored(spark: SparkSession, df: DataFrame, name: str, layout: list[str]) -> DataFrame:
-    """Write a table below the shared folder, partitioned by ``layout``, and read it back."""
-    path = f"{run_dir(spark, name)}/{name}"
-    write_partitioned(df, path, layout, overwrite="static")
-    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
-
-
 def trade_spells(spark: SparkSession, root: str) -> DataFrame:
     """How long export relationships last."""
     return relationships.trade_spells(bilateral(load_tables(spark, root)))

@@ -21,7 +21,7 @@ from tradeweave.plans import jobs
 from tradeweave.streaming import incremental
 from tradeweave.schemas import CELL_KEY, FACT_COLUMNS
 from tradeweave.session import run_dir
-from tradeweave.sources import RAW_TABLES, TradeTables, load_tables, read_partitioned, table_path
+from tradeweave.sources import RAW_TABLES, TradeTables, load_tables, read_partitioned, table_path, write_partitioned, write_single_file
 
 # ---------------------------------------------------------------- building blocks
 
@@ -46,6 +46,19 @@ def consolidated_flows(t: TradeTables) -> DataFrame:
     return flows.pivot_flows_by_source(mapped_sources(t))
 
 
+def stored(spark: SparkSession, df: DataFrame, name: str, layout: list[str] | None = None) -> DataFrame:
+    """Write a table below the shared folder and read it back.
+
+    It is partitioned by ``layout``; without one it is a dimension, written as a single file.
+    """
+    path = f"{run_dir(spark, name)}/{name}"
+    if layout:
+        write_partitioned(df, path, layout, overwrite="static")
+    else:
+        write_single_file(df, path)
+    return read_partitioned(spark, path, df.schema)
+
+
 def stand_in_yrpc(t: TradeTables) -> DataFrame:
     return flows.bilateral_table(stand_in_flows(t))
 
@@ -192,13 +205,13 @@ def yrpc(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yrp(spark: SparkSession, root: str) -> DataFrame:
-    """Bilateral totals per year, reporter and partner."""
-    return stand_in_rollups(load_tables(spark, root))["yrp"]
+    """Bilateral totals per year, reporter and partner, written by year and reporter."""
+    return stored(spark, stand_in_rollups(load_tables(spark, root))["yrp"], "yrp", ["year", "reporter_iso"])
 
 
 def yrc(spark: SparkSession, root: str) -> DataFrame:
-    """Each reporter's product basket per year."""
-    return stand_in_rollups(load_tables(spark, root))["yrc"]
+    """Each reporter's product basket per year, written by year and reporter."""
+    return stored(spark, stand_in_rollups(load_tables(spark, root))["yrc"], "yrc", ["year", "reporter_iso"])
 
 
 def yr(spark: SparkSession, root: str) -> DataFrame:
@@ -217,16 +230,18 @@ def summary_grouping_sets(spark: SparkSession, root: str) -> DataFrame:
 
 
 def yr_communities(spark: SparkSession, root: str) -> DataFrame:
-    """Totals per year, reporter and product community (NULL for none)."""
+    """Totals per year, reporter and product community (NULL for none), written by year."""
     t = load_tables(spark, root)
-    return summaries.summarize_by(stand_in_rollups(t)["yrc"], heading_community(t), "community_code")
+    totals = summaries.summarize_by(stand_in_rollups(t)["yrc"], heading_community(t), "community_code")
+    return stored(spark, totals, "yr-communities", ["year"])
 
 
 def yr_groups(spark: SparkSession, root: str) -> DataFrame:
-    """Totals per year, reporter and 2-digit group of the commodity dimension."""
+    """Totals per year, reporter and 2-digit group of the commodity dimension, written by year."""
     t = load_tables(spark, root)
     groups = dims.commodity_dimension(t.product_codes).select("commodity_code", "group_code")
-    return summaries.summarize_by(stand_in_rollups(t)["yrc"], groups, "group_code")
+    totals = summaries.summarize_by(stand_in_rollups(t)["yrc"], groups, "group_code")
+    return stored(spark, totals, "yr-groups", ["year"])
 
 
 def country_totals_all_sources(spark: SparkSession, root: str) -> DataFrame:
@@ -250,7 +265,7 @@ def mirror_asymmetry(spark: SparkSession, root: str) -> DataFrame:
 
 def dim_commodities(spark: SparkSession, root: str) -> DataFrame:
     """Heading, description, 2-digit group and the group's description."""
-    return dims.commodity_dimension(load_tables(spark, root).product_codes)
+    return stored(spark, dims.commodity_dimension(load_tables(spark, root).product_codes), "commodities")
 
 
 def community_palette(spark: SparkSession, root: str) -> DataFrame:
@@ -261,18 +276,19 @@ def community_palette(spark: SparkSession, root: str) -> DataFrame:
 def dim_communities(spark: SparkSession, root: str) -> DataFrame:
     """Heading, community code, name and colour."""
     t = load_tables(spark, root)
-    return dims.community_dimension(t.product_codes, t.hs_product_names, t.palette)
+    return stored(spark, dims.community_dimension(t.product_codes, t.hs_product_names, t.palette), "communities")
 
 
 def dim_shortnames(spark: SparkSession, root: str) -> DataFrame:
     """Heading full names beside short names."""
     t = load_tables(spark, root)
-    return dims.shortname_dimension(dims.commodity_dimension(t.product_codes), t.hs_product_names)
+    names = dims.shortname_dimension(dims.commodity_dimension(t.product_codes), t.hs_product_names)
+    return stored(spark, names, "commodities_shortnames")
 
 
 def dim_countries(spark: SparkSession, root: str) -> DataFrame:
     """The supplied country table, unchanged."""
-    return load_tables(spark, root).countries
+    return stored(spark, load_tables(spark, root).countries, "countries")
 
 
 # ---------------------------------------------------------------- raw record views
@@ -305,12 +321,12 @@ def trade_balance(spark: SparkSession, root: str) -> DataFrame:
 
 def top_partners(spark: SparkSession, root: str) -> DataFrame:
     """Each reporter's five largest export partners per year."""
-    return indicators.top_partners(yrp(spark, root))
+    return indicators.top_partners(stand_in_rollups(load_tables(spark, root))["yrp"])
 
 
 def top_products(spark: SparkSession, root: str) -> DataFrame:
     """Each reporter's ten largest export headings per year, with shares."""
-    return indicators.top_products(yrc(spark, root))
+    return indicators.top_products(stand_in_rollups(load_tables(spark, root))["yrc"])
 
 
 def yoy_growth(spark: SparkSession, root: str) -> DataFrame:
@@ -331,17 +347,17 @@ def product_export_share(spark: SparkSession, root: str) -> DataFrame:
 
 def partner_concentration_hhi(spark: SparkSession, root: str) -> DataFrame:
     """Herfindahl-Hirschman index of export partners per reporter and year."""
-    return indicators.partner_concentration_hhi(yrp(spark, root))
+    return indicators.partner_concentration_hhi(stand_in_rollups(load_tables(spark, root))["yrp"])
 
 
 def product_diversity(spark: SparkSession, root: str) -> DataFrame:
     """Number of headings exported and imported per reporter and year."""
-    return indicators.product_diversity(yrc(spark, root))
+    return indicators.product_diversity(stand_in_rollups(load_tables(spark, root))["yrc"])
 
 
 def rca(spark: SparkSession, root: str) -> DataFrame:
     """Revealed comparative advantage per reporter, heading and year."""
-    return indicators.rca(yrc(spark, root))
+    return indicators.rca(stand_in_rollups(load_tables(spark, root))["yrc"])
 
 
 def community_world_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -577,7 +593,7 @@ def stream_dedup_raw(spark: SparkSession, root: str) -> DataFrame:
 
 def partner_pagerank(spark: SparkSession, root: str) -> DataFrame:
     """Weighted PageRank of countries in each year's export network."""
-    return network.partner_pagerank(yrp(spark, root))
+    return network.partner_pagerank(stand_in_rollups(load_tables(spark, root))["yrp"])
 
 
 def economic_complexity(spark: SparkSession, root: str) -> DataFrame:
