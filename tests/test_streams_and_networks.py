@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import numpy as np
 
 from compare import assert_same_rows
+from tradeweave import schemas
 from tradeweave.operators import network
 from tradeweave.plans import queries as q
 from tradeweave.session import run_dir
@@ -57,6 +60,18 @@ def test_dedup_stream_in_batches(spark, odd):
     assert_same_rows(got, [tuple(r) for r in q.dedup_raw_rows(spark, odd).collect()])
 
 
+def test_dedup_stream_drops_repeats_after_a_restart(spark):
+    out = run_dir(spark, "stream-test")
+    row = lambda year, value: (6, "export", year, "aaa", None, "010101", value)
+    for rows in ([row(2001, 1.0), row(2001, 1.0)], [row(2001, 1.0), row(2001, None), row(2002, float("nan"))], [row(2002, float("nan"))]):
+        spark.createDataFrame(rows, schemas.TRADE).write.mode("append").parquet(f"{out}/raw")
+        incremental.dedup_stream(spark, {"hs92": f"{out}/raw"}, f"{out}/t", f"{out}/c")
+    got = sorted(str(r.trade_value_usd) for r in incremental.read_dedup(spark, f"{out}/t").collect())
+    assert got == ["1.0", "None", "nan"]
+    # The stored rows are the only state; no second copy of them lies beside the checkpoint.
+    assert not os.path.exists(f"{out}/c/state")
+
+
 def test_pagerank_solves_its_equation(spark, sf001):
     ranks = q.partner_pagerank(spark, sf001).toPandas()
     edges = q.yrp(spark, sf001).where("trade_value_usd_exp > 0").toPandas()
