@@ -83,6 +83,23 @@ def test_refresh_removes_stale_partitions(spark):
     ]
 
 
+def test_refresh_computes_its_rows_once(spark):
+    out, computed = run_dir(spark, "once"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    rows = [(4, "export", 2001, r, "bbb", "0101", 5.0) for r in ("aaa", "ccc")]
+    df = spark.createDataFrame(rows, schemas.TRADE)
+    put = lambda df, years: jobs.publish(spark, df, f"{out}/series", schemas.SERIES_PARTITIONS, schemas.TRADE, years)
+    put(df, None)
+    put(df.where("reporter_iso = 'ccc'").mapInArrow(counted, schemas.TRADE), [2001])
+    assert computed.value == 1
+    assert [r.reporter_iso for r in jobs.read_series(spark, out).collect()] == ["ccc"]
+
+
 def test_full_rebuild_replaces_its_level_only(spark):
     out = run_dir(spark, "full-rebuild")
     path, layout = f"{out}/series", schemas.SERIES_PARTITIONS
