@@ -53,3 +53,7 @@ def test_trade_tables_are_scanned_no_more_than_needed(spark, sf001, name, scans)
     plan = physical(df).split("== Initial Plan ==")[0]
     reads = [line for line in plan.splitlines() if "FileScan" in line and "aggregate_level" in line]
     assert len(reads) == scans
+
+
+def test_repeated_cells_shuffle_records_once(spark, sf001):
+    assert physical(q.duplicate_cells(spark, sf001)).count("Exchange hashpartitioning") == 1
