@@ -57,3 +57,8 @@ def test_trade_tables_are_scanned_no_more_than_needed(spark, sf001, name, scans)
 
 def test_repeated_cells_shuffle_records_once(spark, sf001):
     assert physical(q.duplicate_cells(spark, sf001)).count("Exchange hashpartitioning") == 1
+
+
+def test_levels_are_added_up_after_the_shuffle_only(spark, sf001):
+    before_shuffle = physical(q.level_reconciliation(spark, sf001)).split("Exchange hashpartitioning")[1]
+    assert "Aggregate" not in before_shuffle
