@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from tradeweave.plans import analyses
 from tradeweave.plans import queries as q
 
 
@@ -62,3 +63,7 @@ def test_repeated_cells_shuffle_records_once(spark, sf001):
 def test_levels_are_added_up_after_the_shuffle_only(spark, sf001):
     before_shuffle = physical(q.level_reconciliation(spark, sf001)).split("Exchange hashpartitioning")[1]
     assert "Aggregate" not in before_shuffle
+
+
+def test_opportunities_start_from_stored_baskets(spark, golden):
+    assert "partner_iso" not in physical(analyses.export_opportunities(spark, golden))

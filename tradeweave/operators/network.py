@@ -1,7 +1,7 @@
 """Trade-network and product-space measures per year.
 
-Proximities and densities are joins and sums. PageRank and economic complexity
-are solved exactly per year, in one ``applyInPandas`` task with numpy, from the
+Proximities are joins and sums. PageRank, economic complexity and the support of
+headings by a reporter's advantages are solved exactly per year, in one ``applyInPandas`` task with numpy, from the
 sparse inputs that Spark aggregates. A year's matrix is bounded by the fixed key
 space (countries x countries or countries x headings), not by the number of
 records, so the group handed to one task does not grow with the data volume;
@@ -151,30 +151,50 @@ def product_proximity(rca: DataFrame) -> DataFrame:
     )
 
 
-def export_opportunities(yrc: DataFrame, rca: DataFrame) -> DataFrame:
+def _support_year(held: pd.DataFrame, pairs: pd.DataFrame) -> pd.DataFrame:
+    a, b = pairs["commodity_code_a"], pairs["commodity_code_b"]
+    codes = pd.Index(sorted(set(a) | set(b)))
+    reporters = pd.Index(sorted(held["reporter_iso"].unique()))
+    near = np.zeros((len(codes), len(codes)))
+    near[codes.get_indexer(a), codes.get_indexer(b)] = pairs["proximity"]
+    held = held[held["commodity_code"].isin(codes)]
+    has = np.zeros((len(reporters), len(codes)))
+    has[reporters.get_indexer(held["reporter_iso"]), codes.get_indexer(held["commodity_code"])] = 1.0
+    support = has @ (near + near.T)
+    row, column = np.nonzero(support)
+    return pd.DataFrame(
+        {
+            "year": pairs["year"].iloc[0] if len(pairs) else 0,
+            "reporter_iso": reporters.to_numpy(dtype=object)[row],
+            "commodity_code": codes.to_numpy(dtype=object)[column],
+            "proximity": support[row, column],
+        }
+    )
+
+
+def export_opportunities(yrc: DataFrame, rca: DataFrame, pairs: DataFrame) -> DataFrame:
     """Headings that a reporter has no advantage in, by how close they are to those it has.
 
     ``density`` is the share of a heading's proximity that lies with the reporter's
-    advantages. It is a sparse matrix product, advantages times proximities; headings
+    advantages. It is a matrix product for each year, advantages times proximities; headings
     that the reporter doesn't export at all are included, with ``exports_now`` 0.
+    ``pairs`` is the ``product_proximity`` of ``rca``; it is read several times, so it
+    should be a stored table.
     """
-    pairs = product_proximity(rca)
-    one_way = lambda a, b: pairs.select("year", F.col(a).alias("held"), F.col(b).alias("commodity_code"), "proximity")
-    near = one_way("commodity_code_a", "commodity_code_b").unionByName(one_way("commodity_code_b", "commodity_code_a"))
-    advantages = rca.where(F.col("advantage")).select("year", "reporter_iso", F.col("commodity_code").alias("held"))
+    one_way = lambda code: pairs.select("year", F.col(code).alias("commodity_code"), "proximity")
+    near = one_way("commodity_code_a").unionByName(one_way("commodity_code_b"))
+    advantages = rca.where(F.col("advantage")).select("year", "reporter_iso", "commodity_code")
     cell = ["year", "reporter_iso", "commodity_code"]
     none = F.lit(0.0)
     # Support, present exports and present advantages meet in one aggregation.
-    support = advantages.join(near, ["year", "held"]).select(
-        *cell, "proximity", none.alias("exports"), F.lit(False).alias("has")
+    products = advantages.groupBy("year").cogroup(pairs.groupBy("year")).applyInPandas(
+        _support_year, "year int, reporter_iso string, commodity_code string, proximity double"
     )
+    support = products.select(*cell, "proximity", none.alias("exports"), F.lit(False).alias("has"))
     exports = yrc.where(F.col("commodity_code").isNotNull()).select(
         *cell, none.alias("proximity"), F.col("trade_value_usd_exp").alias("exports"), F.lit(False).alias("has")
     )
-    has = advantages.select(
-        "year", "reporter_iso", F.col("held").alias("commodity_code"), none.alias("proximity"), none.alias("exports"),
-        F.lit(True).alias("has"),
-    )
+    has = advantages.select(*cell, none.alias("proximity"), none.alias("exports"), F.lit(True).alias("has"))
     total = near.groupBy("year", "commodity_code").agg(F.sum("proximity").alias("total"))
     return (
         support.unionByName(exports)

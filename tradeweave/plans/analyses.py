@@ -55,8 +55,17 @@ def gravity_effects(spark: SparkSession, root: str) -> DataFrame:
 
 def export_opportunities(spark: SparkSession, root: str) -> DataFrame:
     """Headings near those that a country already exports with advantage."""
-    baskets = summaries.summarize(bilateral(load_tables(spark, root)), summaries.ROLLUP_KEYS["yrc"])
-    return network.export_opportunities(baskets, indicators.rca(baskets))
+    work = run_dir(spark, "opportunities")
+
+    def kept(df: DataFrame, name: str) -> DataFrame:
+        df.write.parquet(f"{work}/{name}")
+        return spark.read.parquet(f"{work}/{name}")
+
+    # Each of these is read several times, so it is computed once and stored.
+    baskets = kept(summaries.summarize(bilateral(load_tables(spark, root)), summaries.ROLLUP_KEYS["yrc"]), "baskets")
+    advantages = kept(indicators.rca(baskets), "advantages")
+    pairs = kept(network.product_proximity(advantages), "pairs")
+    return network.export_opportunities(baskets, advantages, pairs)
 
 
 def suggested_links(spark: SparkSession, root: str) -> DataFrame:
