@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tradeweave.llm.ngram_scores import build_filter, fit_ngram_model
 
@@ -64,6 +65,15 @@ def test_joined_filter_gives_the_same_scores(spark, tmp_path):
     assert scores[0] == scores[1] and len(scores[0]) == 8
 
 
+def test_a_block_asks_for_each_gram_once(spark, tmp_path):
+    docs = frame(spark, ["a b a c"] * 300)
+    model = fit_ngram_model(docs, str(tmp_path / "m"), filter_bytes=1)
+    answers = model.filter.block_levels(docs.withColumn("block", F.lit(0)), 1).collect()
+    # Four words with the end, and five pairs; all of them are known.
+    assert sorted(b for r in answers for b in r["levels"]) == [9] * 8 + [10]
+    assert len({r["segment"] for r in answers}) == len(answers)
+
+
 def test_empty_table(spark, tmp_path):
     docs = frame(spark, [])
     model = fit_ngram_model(docs, str(tmp_path / "m"), filter_bytes=1 << 16)

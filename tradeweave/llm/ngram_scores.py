@@ -4,8 +4,9 @@ The filter holds every n-gram of the training texts with its count on a
 logarithmic scale: an n-gram of level 3 is stored as three entries, so asking
 for levels 1, 2, 3, ... until one is missing reads its count back. The filter
 is built in segments, each by one task and as large as its entries need for a
-fixed rate of false hits. A filter of moderate size is broadcast; a larger one
-stays a table of segments, and the n-grams that are asked for are sent to them.
+fixed rate of false hits. A small filter is broadcast; a larger one stays a table
+of segments. Texts are then dealt to blocks: each block sends every distinct n-gram
+once to its segment and gets one byte back for it.
 
 A word's probability mixes its share of all words with its share after the
 word before it; both come from such probes. Exact counts of the most frequent
@@ -16,13 +17,13 @@ words through a join.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradeweave.llm.words import mix, word_hashes
@@ -40,10 +41,12 @@ FALSE_HITS = 0.01
 TOP_LEVEL = 64
 #: Training tokens for each segment of a large filter, which bounds what its task holds.
 SEGMENT_TOKENS = 1 << 20
-
-
+#: Bytes of text in a block whose n-grams are looked up together.
+BLOCK_BYTES = 8 << 20
 #: Texts that are hashed together.
 CHUNK = 256
+#: Many grams of one segment with their counts in one row.
+PACKED = "segment long, keys binary, counts binary"
 
 
 def token_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -65,8 +68,8 @@ def added_up(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return grams[first], np.diff(np.append(first, len(grams)))
 
 
-def gram_counts(docs: DataFrame, order: int) -> DataFrame:
-    """Counts of all words (order 1) or word pairs (order 2): ``gram``, ``n``.
+def gram_counts(docs: DataFrame, order: int, segments: int | None = None) -> DataFrame:
+    """Counts of all words (order 1) or word pairs (order 2): ``gram``, ``n``; with ``segments`` as packed rows.
 
     Each task adds up what it reads, so a frequent gram costs one row a task.
     """
@@ -75,6 +78,8 @@ def gram_counts(docs: DataFrame, order: int) -> DataFrame:
         held, size = [], 0
 
         def flush() -> pa.RecordBatch:
+            if segments:
+                return packed_rows(*added_up(segment_keys(np.concatenate(held), segments)), segments)
             grams, n = added_up(np.concatenate(held))
             return pa.RecordBatch.from_arrays(
                 [pa.array(grams.view(np.int64)), pa.array(n.astype(np.int64))], names=["gram", "n"]
@@ -91,7 +96,69 @@ def gram_counts(docs: DataFrame, order: int) -> DataFrame:
         if held:
             yield flush()
 
-    return docs.select("text").mapInArrow(count, "gram long, n long")
+    return docs.select("text").mapInArrow(count, PACKED if segments else "gram long, n long")
+
+
+def segment_keys(grams: np.ndarray, segments: int) -> np.ndarray:
+    """Grams with their last bits, which name the segment, moved to the front: sorted keys are sorted by segment."""
+    bits = segments.bit_length() - 1
+    return grams >> np.uint64(bits) | grams << np.uint64(64 - bits)
+
+
+def keyed_grams(keys: np.ndarray, segments: int) -> np.ndarray:
+    """The grams that have these keys."""
+    bits = segments.bit_length() - 1
+    return keys << np.uint64(bits) | keys >> np.uint64(64 - bits)
+
+
+def segment_bounds(keys: np.ndarray, segments: int) -> np.ndarray:
+    """Where each segment starts in sorted keys, and the end."""
+    own = keys >> np.uint64(64 - (segments.bit_length() - 1))
+    return np.searchsorted(own, np.arange(segments + 1, dtype=np.uint64))
+
+
+def packed(values: np.ndarray) -> bytes:
+    """64-bit values, first all their first bytes, then all second ones, ...: sorted or small values compress well."""
+    return values.view(np.uint8).reshape(-1, 8).T.tobytes()
+
+
+def unpacked(column: pa.ChunkedArray) -> np.ndarray:
+    """The unsigned values of all rows of a column of packed values."""
+    rows = [np.frombuffer(row.as_buffer(), dtype=np.uint8).reshape(8, -1).T for row in column]
+    return np.ascontiguousarray(np.concatenate(rows)).view(np.uint64).ravel()
+
+
+def packed_rows(keys: np.ndarray, n: np.ndarray, segments: int) -> pa.RecordBatch:
+    """A row for each segment that sorted ``keys`` reach, with its keys and their counts."""
+    bounds = segment_bounds(keys, segments)
+    filled = np.flatnonzero(np.diff(bounds))
+    parts = [slice(bounds[i], bounds[i + 1]) for i in filled]
+    columns = [pa.array([packed(values[part]) for part in parts], pa.binary()) for values in (keys, n)]
+    return pa.RecordBatch.from_arrays([pa.array(filled), *columns], names=["segment", "keys", "counts"])
+
+
+def packed_counts(counts: DataFrame, segments: int) -> DataFrame:
+    """Rows of ``gram`` and ``n`` as few packed rows."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
+
+        def flush() -> pa.RecordBatch:
+            keys = segment_keys(np.concatenate([g for g, _ in held]), segments)
+            order = np.argsort(keys)
+            return packed_rows(keys[order], np.concatenate([n for _, n in held])[order], segments)
+
+        for batch in batches:
+            # Copies, since Spark's batches are small and each holds its whole buffer.
+            held.append((unsigned_values(batch.column(0)).copy(), batch.column(1).to_numpy().copy()))
+            size += len(batch)
+            if size >= FLUSH_GRAMS:
+                yield flush()
+                held, size = [], 0
+        if size:
+            yield flush()
+
+    return counts.select("gram", "n").mapInArrow(pack, PACKED)
 
 
 @dataclass
@@ -162,25 +229,82 @@ class FilterTable:
         probes = self.probes
 
         def look_up(asked: pa.Table, stored: pa.Table) -> pa.Table:
-            level = np.zeros(len(asked), dtype=np.int64)
-            if len(asked) and len(stored):
-                bits = np.frombuffer(stored["bits"][0].as_py(), dtype=np.uint8)
-                own = BloomCounts(bits, np.array([0, len(bits)], dtype=np.uint64), probes)
-                level = own.levels(unsigned_values(asked["gram"]))
+            level = segment_levels(stored, unsigned_values(asked["gram"]), probes)
             return pa.table({"gram": asked["gram"], "level": level}).filter(pa.array(level > 0))
 
-        asked = grams.select("gram", segment_of(self.segments).alias("segment")).groupBy("segment")
-        return asked.cogroup(self.table.groupBy("segment")).applyInArrow(look_up, "gram long, level long")
+        asked = grams.select("gram", F.col("gram").bitwiseAND(F.lit(self.segments - 1)).alias("segment"))
+        return asked.groupBy("segment").cogroup(self.table.groupBy("segment")).applyInArrow(
+            look_up, "gram long, level long"
+        )
+
+    def block_levels(self, texts: DataFrame, blocks: int) -> DataFrame:
+        """``block``, ``segment`` and ``levels``, a byte for each distinct gram of a block in the order of its key.
+
+        ``texts`` has ``text`` and ``block``, one of ``blocks`` numbers.
+        """
+        probes, segments = self.probes, self.segments
+
+        def ask(key: tuple, rows: pa.Table) -> pa.Table:
+            asked = np.concatenate([chunk.asked() for chunk in hashed_chunks(rows)])
+            keys, _ = added_up(segment_keys(asked, segments))
+            bounds = segment_bounds(keys, segments)
+            filled = np.flatnonzero(np.diff(bounds))
+            grams = [packed(keys[bounds[i] : bounds[i + 1]]) for i in filled]
+            block = np.full(len(filled), key[0].as_py())
+            return pa.table({"block": block, "segment": filled, "keys": pa.array(grams, pa.binary())})
+
+        def answer(asked: pa.Table, stored: pa.Table) -> pa.Table:
+            levels = []
+            for row in range(len(asked)):
+                grams = keyed_grams(unpacked(asked["keys"].slice(row, 1)), segments)
+                levels.append(segment_levels(stored, grams, probes).astype(np.uint8).tobytes())
+            return asked.select(["block", "segment"]).append_column("levels", pa.array(levels, pa.binary()))
+
+        # Many more blocks than segments are answered by several copies of each segment.
+        copies = F.lit(-(-blocks // segments))
+        asked = texts.groupBy("block").applyInArrow(ask, "block long, segment long, keys binary")
+        stored = self.table.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("long"), copies.cast("long") - 1)))
+        return asked.withColumn("copy", F.col("block") % copies).groupBy("segment", "copy").cogroup(
+            stored.groupBy("segment", "copy")
+        ).applyInArrow(answer, "block long, segment long, levels binary")
+
+
+def segment_levels(stored: pa.Table, grams: np.ndarray, probes: int) -> np.ndarray:
+    """Levels of grams of one segment; ``stored`` has its row, or none if it has no gram."""
+    if not len(grams) or not len(stored):
+        return np.zeros(len(grams), dtype=np.int64)
+    bits = np.frombuffer(stored["bits"][0].as_buffer(), dtype=np.uint8)
+    return BloomCounts(bits, np.array([0, len(bits)], dtype=np.uint64), probes).levels(grams)
+
+
+@dataclass
+class HashedTexts:
+    """Texts as hashes, and what their scores look up in a filter."""
+
+    tokens: np.ndarray
+    bounds: np.ndarray  # where each text starts, and the end
+    words: np.ndarray  # distinct tokens
+    own: np.ndarray  # each token's place in them
+
+    @classmethod
+    def read(cls, texts: list[str | None]) -> HashedTexts:
+        tokens, bounds = token_hashes(texts)
+        return cls(tokens, bounds, *np.unique(tokens, return_inverse=True))
+
+    def asked(self) -> np.ndarray:
+        """The grams of all distinct words, then of each token's pair."""
+        return np.concatenate([mix(self.words), pairs(self.tokens)])
 
 
-def segment_of(segments: int) -> Column:
-    return F.col("gram").bitwiseAND(F.lit(segments - 1))
+def hashed_chunks(texts: pa.Table) -> Iterator[HashedTexts]:
+    for at in range(0, len(texts), CHUNK):
+        yield HashedTexts.read(texts["text"].slice(at, CHUNK).to_pylist())
 
 
 def build_filter(
     counts: DataFrame, filter_bytes: int, probes: int = 4, segments: int = 256, path: str | None = None
 ) -> BloomCounts | FilterTable:
-    """Store all grams of ``counts`` (``gram``, ``n``; a gram may have many rows) in a filter.
+    """Store all grams of ``counts`` (``gram``, ``n``, or packed rows; a gram may have many) in a filter.
 
     All rows of a segment meet in one task, which adds them up and makes the segment as
     large as ``FALSE_HITS`` asks for. ``segments`` is a power of two. The segments are
@@ -191,7 +315,7 @@ def build_filter(
     entry_bits = -probes / math.log(1 - FALSE_HITS ** (1 / probes))
 
     def fill(rows: pa.Table) -> pa.Table:
-        grams, n = unsigned_values(rows["gram"]), rows["n"].to_numpy()
+        grams, n = keyed_grams(unpacked(rows["keys"]), segments), unpacked(rows["counts"]).view(np.int64)
         order = np.argsort(grams)
         grams, n = grams[order], n[order]
         first = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]]))
@@ -207,7 +331,8 @@ def build_filter(
         packed = np.packbits(bits, bitorder="little").tobytes()
         return pa.table({"segment": rows["segment"][:1], "size": [len(packed)], "bits": pa.array([packed], pa.binary())})
 
-    counts.select("gram", "n", segment_of(segments).alias("segment")).groupBy("segment").applyInArrow(
+    rows = counts if "keys" in counts.columns else packed_counts(counts, segments)
+    rows.groupBy("segment").applyInArrow(
         fill, "segment long, size long, bits binary"
     ).write.parquet(path)
     table = spark.read.parquet(path)
@@ -224,28 +349,13 @@ def build_filter(
     return BloomCounts(bits, starts.astype(np.uint64), probes)
 
 
-def asked_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``row`` and ``gram`` of all that the score of each text looks up in a filter."""
-    for batch in batches:
-        for row, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-            tokens, _ = token_hashes([text])
-            grams = np.unique(np.concatenate([mix(tokens), pairs(tokens)])).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(grams), row)), pa.array(grams)], names=["row", "gram"])
-
-
-def listed_levels(lists: pa.ListArray) -> Callable[[np.ndarray], np.ndarray]:
-    """Looks levels up in lists of ``gram`` and ``level``; grams that they lack have level 0."""
-    grams, levels = (lists.flatten().field(i).to_numpy(zero_copy_only=False) for i in range(2))
-    grams, first = np.unique(grams.view(np.uint64), return_index=True)
-    levels = levels[first]
-
-    def look_up(asked: np.ndarray) -> np.ndarray:
-        if not len(grams):
-            return np.zeros(len(asked), dtype=np.int64)
-        place = np.minimum(np.searchsorted(grams, asked), len(grams) - 1)
-        return np.where(grams[place] == asked, levels[place], 0)
-
-    return look_up
+def answered_levels(chunks: list[HashedTexts], answers: pa.Table, segments: int) -> list[np.ndarray]:
+    """For each chunk of a block, the levels of all it asked for, from the answers of the filter's segments."""
+    asked = [chunk.asked() for chunk in chunks]
+    _, place = np.unique(segment_keys(np.concatenate(asked), segments), return_inverse=True)
+    bytes_of = dict(zip(answers["segment"].to_pylist(), answers["levels"].to_pylist()))
+    levels = np.frombuffer(b"".join(bytes_of[i] for i in sorted(bytes_of)), dtype=np.uint8)
+    return np.split(levels[place], np.cumsum([len(grams) for grams in asked])[:-1])
 
 
 @dataclass
@@ -261,16 +371,6 @@ class NgramModel:
     filter: BloomCounts | FilterTable
     pair_weight: float
 
-    def with_levels(self, docs: DataFrame, work_dir: str) -> DataFrame:
-        """``docs`` with ``known``, the levels of each text's grams from the filter's table."""
-        docs.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work_dir}/texts")
-        texts = self.spark.read.parquet(f"{work_dir}/texts")
-        asked = texts.select("row", "text").mapInArrow(asked_grams, "row long, gram long")
-        # Each gram is looked up once; Spark splits the join where a gram is in very many texts.
-        levels = self.filter.levels(asked.select("gram").distinct())
-        known = asked.join(levels, "gram").groupBy("row").agg(F.collect_list(F.struct("gram", "level")).alias("known"))
-        return texts.join(known, "row", "left").select("doc_id", "text", "known")
-
     def score(self, docs: DataFrame, work_dir: str) -> DataFrame:
         """Scores of whole texts, one row per document.
 
@@ -281,54 +381,68 @@ class NgramModel:
         """
         docs = docs.select(F.col("doc_id").cast("long"), "text")
         bloom = self.filter if isinstance(self.filter, BloomCounts) else None
-        if bloom is None:
-            docs = self.with_levels(docs, work_dir)
         spark, shared = self.spark, self.spark.sparkContext.broadcast(
             (self.head_grams, self.head_counts, bloom, self.train_tokens, self.distinct_tokens)
         )
         weight = self.pair_weight
 
-        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            head, head_n, bloom, total, distinct = shared.value
+        def scored(doc_ids: pa.Array, texts: HashedTexts, levels: np.ndarray) -> pa.RecordBatch:
+            head, head_n, _, total, distinct = shared.value
             mass = total + BASE_EXTRA * (distinct + 1)
+            starts, ends, grams, own = texts.bounds[:-1], texts.bounds[1:], texts.words, texts.own
+            place = np.minimum(np.searchsorted(head, grams), max(len(head) - 1, 0))
+            in_head = head[place] == grams if len(head) else np.zeros(len(grams), dtype=bool)
+            exact = np.where(in_head, head_n[place] if len(head) else 0, 0)
+            about = exact.astype(np.float64)
+            about[~in_head] = BloomCounts.count(levels[: len(grams)][~in_head])
+            n = about[own]
+            before = np.roll(n, 1)
+            before[starts] = about[np.searchsorted(grams, END)]
+            joint = BloomCounts.count(levels[len(grams) :])
+            alone = (n + BASE_EXTRA) / mass
+            after = np.minimum(joint / np.maximum(before, 1), 1)
+            score = np.add.reduceat(np.log10((1 - weight) * alone + weight * after), starts)
+            known = in_head[own]
+            base = np.where(known, np.log10((exact[own] + BASE_EXTRA) / mass), 0)
+            flat, missing = grams[own].view(np.int64), ~known
+            gaps = np.concatenate([[0], np.cumsum(np.add.reduceat(missing.astype(np.int64), starts))])
+            return pa.RecordBatch.from_arrays(
+                [
+                    doc_ids,
+                    pa.array(ends - starts),
+                    pa.array(np.add.reduceat(known.astype(np.int64), starts)),
+                    pa.array(np.add.reduceat(base, starts)),
+                    pa.array(score),
+                    pa.ListArray.from_arrays(pa.array(gaps.astype(np.int32)), pa.array(flat[missing])),
+                ],
+                names=["doc_id", "n_tokens", "head_known", "head_score", "score", "rest"],
+            )
+
+        def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for at in range(0, len(batch), CHUNK):
-                    levels = bloom.levels if bloom else listed_levels(batch.column(2).slice(at, CHUNK))
-                    tokens, bounds = token_hashes(batch.column(1).slice(at, CHUNK).to_pylist())
-                    starts, ends = bounds[:-1], bounds[1:]
-                    grams, own = np.unique(tokens, return_inverse=True)
-                    place = np.minimum(np.searchsorted(head, grams), max(len(head) - 1, 0))
-                    in_head = head[place] == grams if len(head) else np.zeros(len(grams), dtype=bool)
-                    exact = np.where(in_head, head_n[place] if len(head) else 0, 0)
-                    about = exact.astype(np.float64)
-                    about[~in_head] = BloomCounts.count(levels(mix(grams[~in_head])))
-                    n = about[own]
-                    before = np.roll(n, 1)
-                    before[starts] = about[np.searchsorted(grams, END)]
-                    joint = BloomCounts.count(levels(pairs(tokens)))
-                    alone = (n + BASE_EXTRA) / mass
-                    after = np.minimum(joint / np.maximum(before, 1), 1)
-                    score = np.add.reduceat(np.log10((1 - weight) * alone + weight * after), starts)
-                    known = in_head[own]
-                    base = np.where(known, np.log10((exact[own] + BASE_EXTRA) / mass), 0)
-                    flat, missing = grams[own].view(np.int64), ~known
-                    gaps = np.concatenate([[0], np.cumsum(np.add.reduceat(missing.astype(np.int64), starts))])
-                    yield pa.RecordBatch.from_arrays(
-                        [
-                            batch.column(0).slice(at, CHUNK),
-                            pa.array(ends - starts),
-                            pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                            pa.array(np.add.reduceat(base, starts)),
-                            pa.array(score),
-                            pa.ListArray.from_arrays(pa.array(gaps.astype(np.int32)), pa.array(flat[missing])),
-                        ],
-                        names=["doc_id", "n_tokens", "head_known", "head_score", "score", "rest"],
-                    )
+                    texts = HashedTexts.read(batch.column(1).slice(at, CHUNK).to_pylist())
+                    yield scored(batch.column(0).slice(at, CHUNK), texts, shared.value[2].levels(texts.asked()))
 
         schema = "doc_id long, n_tokens long, head_known long, head_score double, score double, rest array<long>"
-        docs.mapInArrow(score, schema).withColumn(
-            "row", F.monotonically_increasing_id()
-        ).write.parquet(f"{work_dir}/scores")
+        if bloom:
+            scores = docs.mapInArrow(score, schema)
+        else:
+            segments = self.filter.segments
+
+            def score_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
+                chunks, ids = list(hashed_chunks(texts)), texts["doc_id"].combine_chunks()
+                levels = answered_levels(chunks, answers, segments)
+                rows = [scored(ids.slice(i * CHUNK, CHUNK), c, n) for i, (c, n) in enumerate(zip(chunks, levels))]
+                return pa.Table.from_batches(rows)
+
+            size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+            blocks = size // BLOCK_BYTES + 1
+            # Both uses of the blocks read the same shuffled texts.
+            texts = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)))
+            answers = self.filter.block_levels(texts, blocks)
+            scores = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score_block, schema)
+        scores.withColumn("row", F.monotonically_increasing_id()).write.parquet(f"{work_dir}/scores")
         scores = spark.read.parquet(f"{work_dir}/scores")
 
         mass = self.train_tokens + BASE_EXTRA * (self.distinct_tokens + 1)
@@ -375,8 +489,8 @@ def fit_ngram_model(
 
     # Words are stored under a mixed hash, apart from the pairs.
     stored = words.select("gram", "n").mapInArrow(remixed, "gram long, n long")
-    counts = gram_counts(docs, 2).unionByName(stored)
     segments = max(256, 1 << (int(total) // SEGMENT_TOKENS).bit_length())
+    counts = gram_counts(docs, 2, segments).unionByName(packed_counts(stored, segments))
     return NgramModel(
         spark,
         path,
