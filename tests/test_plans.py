@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import pytest
 
+from tradeweave.operators import series
 from tradeweave.plans import analyses
 from tradeweave.plans import queries as q
+from tradeweave.sources import load_tables
 
 
 def physical(df) -> str:
@@ -67,3 +69,13 @@ def test_levels_are_added_up_after_the_shuffle_only(spark, sf001):
 
 def test_opportunities_start_from_stored_baskets(spark, golden):
     assert "partner_iso" not in physical(analyses.export_opportunities(spark, golden))
+
+
+def test_choosing_a_source_does_not_shuffle_its_rows(spark, golden):
+    t = load_tables(spark, golden)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = physical(series.prefer_source({"hs92": t.hs92, "sitc1": t.sitc1}))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
