@@ -55,6 +55,24 @@ def test_shared_runs_match_brute_force():
             assert found.tolist() == expected
 
 
+def test_repeated_text_is_counted_over_the_whole_host(spark, tmp_path, monkeypatch):
+    # Made-up pages: one in 90 has the first notice, one in 130 the second, and one page has many copies.
+    def body(i):
+        return " ".join(f"w{i * k % 9973}" for k in range(3, 23))
+
+    first, second = (" ".join(f"{name}{k}" for k in range(12)) for name in ("often", "seldom"))
+    notes = [first if i % 90 == 0 else second if i % 130 == 1 else "" for i in range(520)]
+    pages = [(f"http://large.example/{i}", f"<p>{body(i)}<p>{notes[i]}") for i in range(520)]
+    pages += [(f"http://large.example/copy{i}", pages[1][1]) for i in range(80)]
+    expected = [body(i) + (f"\n\n{second}" if notes[i] == second else "") for i in range(520)]
+    expected += [expected[1]] * 80
+    assert texts(spark, tmp_path / "one", pages) == expected
+    monkeypatch.setattr("tradeweave.llm.main_text.GROUP_WORDS", 1)
+    for size in (30, 150):
+        monkeypatch.setattr("tradeweave.llm.main_text.GROUP_PAGES", size)
+        assert texts(spark, tmp_path / str(size), pages) == expected
+
+
 def test_odd_markup_is_read_to_its_end():
     for html in ("<a <a '<a \"" * 30_000, "<" * 200_000, "<div class='" * 30_000, "<!--" * 50_000):
         assert len(text_blocks(html)) <= 1
